@@ -51,7 +51,7 @@ def key_ruc(c: str | Column) -> Column:
 def key_date(c: str | Column) -> Column:
     """Issue date: chars 31-38 as ``yyyyMMdd``; NULL when that is not a real date."""
     raw = F.substring(_col(c), 31, 8)
-    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, F.lit("yyyyMMdd")))
+    return F.when(raw.rlike("^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))
 
 
 def key_issuing_type(c: str | Column) -> Column:
@@ -74,7 +74,7 @@ def key_flags(c: str | Column) -> dict[str, Column]:
         "zero_ruc": F.substring(k, 4, 20).rlike("^0{20}$"),
         "bad_date": F.coalesce(
             F.when(raw_date.rlike("^[0-9]{8}$"),
-                   F.try_to_date(raw_date, F.lit("yyyyMMdd")).isNull()),
+                   F.try_to_date(raw_date, "yyyyMMdd").isNull()),
             F.lit(True)),
         "bad_environment": ~F.substring(k, 54, 1).rlike("^[0-9]$"),
     }

@@ -354,7 +354,8 @@ def explode_taxpayer_results_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_taxpayers_query(spark: SparkSession, root: str) -> DataFrame:
-    return classify_taxpayers(explode_taxpayer_results(Tables(spark, root).service_responses))
+    routed = classify_taxpayers(explode_taxpayer_results(Tables(spark, root).service_responses))
+    return routed.select("response_id", "route", *docs.TAXPAYER_FIELDS, "dCodRes")
 
 
 def pack_taxpayer_batches_query(spark: SparkSession, root: str, size: int = 1,
@@ -388,7 +389,7 @@ def distinct_note_payloads_query(spark: SparkSession, root: str) -> DataFrame:
 
 def request_receipts_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return request_receipts(t.invoices, t.companies, t.service_responses).drop()
+    return request_receipts(t.invoices, t.companies, t.service_responses)
 
 
 def resend_emails_query(spark: SparkSession, root: str) -> DataFrame:
@@ -426,3 +427,9 @@ def select_email_channel_query(spark: SparkSession, root: str) -> DataFrame:
 def last_write_wins_query(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_answers(Tables(spark, root).service_responses).select(
         "request_kind", "request_key", "response_id", "status", "body", "received_at")
+
+
+def validate_taxpayers_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    ledger, _ = validate_taxpayers(taxpayer_file(t.companies), t.service_responses)
+    return ledger
