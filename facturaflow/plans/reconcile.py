@@ -15,6 +15,7 @@ from facturaflow.functions import documents as docs
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
 from facturaflow.operators.verification import verify_keys, verify_with_fallback
+from facturaflow.plans.verify import fallback_sql
 from facturaflow.sources.tables import Tables
 
 RESULT_COLUMNS = ["validated", "url", "registered", "qr_used", "in_ledger", "resolution",
@@ -196,3 +197,129 @@ def promote_queued_query(spark: SparkSession, root: str) -> DataFrame:
 def deactivate_unregistered_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return deactivate_unregistered(t.worklist.select("cufe"), t.invoices, t.portal_pages)
+
+
+def reconcile_protocol_query(spark: SparkSession, root: str) -> DataFrame:
+    """Protocol each invoice would store if matched, taking a non-empty QR link as a
+    registered verdict."""
+    inv = Tables(spark, root).invoices
+    registered = F.coalesce(F.col("qr_url") != "", F.lit(False))
+    return inv.select("invoice_id",
+                      docs.reconcile_protocol("response_code", registered).alias("auth_protocol"))
+
+
+def recover_protocol_query(spark: SparkSession, root: str) -> DataFrame:
+    protocol, source = docs.recover_protocol()
+    return Tables(spark, root).invoices.select(
+        "invoice_id", protocol.alias("auth_protocol"), source.alias("source"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BARE_SQL = ("regexp_replace(regexp_replace(regexp_replace({c}, '\\s+', '', 'g'), '^Cufe', ''), "
+            "'^FE', '')")
+# rProtFe/gInfFE/dProtAut of a complete document whose root is rProtFe.
+XML_PROTOCOL_SQL = ("nullif(regexp_extract({c}, '(?s)^\\s*(<\\?xml[^>]*\\?>\\s*)?<rProtFe[\\s>]"
+                    ".*<gInfFE>.*<dProtAut>([^<]*)</dProtAut>.*</gInfFE>\\s*</rProtFe>\\s*$', 2), '')")
+
+MATCH_WORKLIST_SQL = f"""
+WITH p AS (SELECT cufe, {BARE_SQL.format(c='cufe')} AS bare_key FROM worklist
+           WHERE validated = false AND cufe IS NOT NULL)
+SELECT p.cufe, p.bare_key, i.invoice_id, i.invoice_id IS NOT NULL AS in_ledger,
+       coalesce(i.response_code, '') AS response_code, coalesce(i.resolution, '') AS resolution,
+       coalesce(i.auth_protocol, '') AS auth_protocol, i.amount, i.qr_url
+FROM p LEFT JOIN invoices i ON i.cufe = p.bare_key
+"""
+
+SNAPSHOT_KEY_COUNTS_SQL = """
+SELECT w.cufe, count(*) AS key_count
+FROM worklist w JOIN invoices i ON i.cufe = w.cufe GROUP BY w.cufe
+"""
+
+RECONCILE_WORKLIST_SQL = f"""
+WITH {fallback_sql(f'''
+  SELECT p.*, b.invoice_id, b.qr_url, b.response_code, b.resolution, b.amount,
+         b.auth_protocol, b.pac_response
+  FROM (SELECT cufe, {BARE_SQL.format(c='cufe')} AS bare, max(resolution) AS wl_res,
+               max(response_code) AS wl_code, max(auth_protocol) AS wl_prot,
+               max(amount) AS wl_amount
+        FROM worklist WHERE validated = false AND cufe IS NOT NULL GROUP BY cufe) p
+  LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cufe
+                                      ORDER BY invoice_id DESC) AS rn
+                            FROM invoices WHERE cufe IS NOT NULL) WHERE rn = 1) b
+    ON b.cufe = p.bare''')}
+SELECT cufe, true AS validated, url, registered, qr_used, invoice_id IS NOT NULL AS in_ledger,
+  CASE WHEN invoice_id IS NOT NULL THEN coalesce(resolution, '') ELSE wl_res END AS resolution,
+  CASE WHEN invoice_id IS NOT NULL THEN coalesce(response_code, '') ELSE wl_code END
+    AS response_code,
+  CASE WHEN invoice_id IS NULL THEN wl_prot
+       WHEN response_code = '0920' THEN coalesce(auth_protocol, '')
+       WHEN registered THEN coalesce({XML_PROTOCOL_SQL.format(c='pac_response')}, '')
+       ELSE '' END AS auth_protocol,
+  CASE WHEN invoice_id IS NOT NULL THEN amount ELSE wl_amount END AS amount
+FROM v WHERE decided
+"""
+
+AUDIT_PERIOD_SQL = f"""
+WITH {fallback_sql('''SELECT invoice_id, cufe AS bare, qr_url FROM invoices
+  WHERE active AND cufe IS NOT NULL AND created_at >= TIMESTAMP '2026-03-01'
+    AND created_at < TIMESTAMP '2026-04-01' ''')}
+SELECT invoice_id, true AS validated, registered, qr_used FROM v WHERE decided
+"""
+
+PROMOTE_QUEUED_SQL = f"""
+WITH {fallback_sql('''SELECT invoice_id, cufe AS bare, qr_url, auth_protocol, pac_response,
+         response FROM invoices WHERE active AND response_code = '0260' AND cufe IS NOT NULL''',
+                   qr_markers=("FACTURA", "NOTA", "REEMBOLSO", "OTRO"))},
+r AS (SELECT v.*,
+        CASE WHEN auth_protocol IS NOT NULL AND auth_protocol <> '' THEN auth_protocol
+             WHEN pac_response IS NOT NULL AND pac_response <> ''
+               THEN {XML_PROTOCOL_SQL.format(c='pac_response')}
+             WHEN response IS NOT NULL AND response <> ''
+               THEN json_extract_string(response, '$.xProtFe[0].rProtFe.gInfProt.dProtAut')
+        END AS protocol
+      FROM v WHERE decided AND registered)
+SELECT invoice_id, '0920' AS response_code, 'Factura recibida con éxito' AS resolution,
+       'Procesado' AS status_text, 0 AS queue_state, url, protocol AS auth_protocol
+FROM r WHERE protocol IS NOT NULL
+"""
+
+DEACTIVATE_UNREGISTERED_SQL = """
+WITH latest AS (
+  SELECT url, status, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC,
+                                 (status = 200) DESC, body DESC NULLS LAST) AS rn
+    FROM portal_pages) WHERE rn = 1),
+k AS (SELECT DISTINCT regexp_replace(regexp_replace(regexp_replace(cufe, '\\s+', '', 'g'),
+        '^Cufe', ''), '^FE', '') AS cufe FROM worklist WHERE cufe IS NOT NULL),
+a AS (SELECT i.invoice_id, i.cufe,
+        'https://portal.example.invalid/consultas/FacturasPorCUFE?chFE=FE' || i.cufe AS url
+      FROM invoices i WHERE i.active AND i.cufe IN (SELECT cufe FROM k))
+SELECT a.invoice_id, a.cufe, false AS active
+FROM a JOIN latest l ON l.url = a.url
+WHERE l.status = 200 AND NOT coalesce(strpos(l.body, 'FACTURA') > 0 OR strpos(l.body, 'NOTA') > 0,
+                                      false)
+"""
+
+RECOVER_PROTOCOL_SQL = f"""
+SELECT invoice_id,
+  CASE WHEN auth_protocol IS NOT NULL AND auth_protocol <> '' THEN auth_protocol
+       WHEN pac_response IS NOT NULL AND pac_response <> ''
+         THEN {XML_PROTOCOL_SQL.format(c='pac_response')}
+       WHEN response IS NOT NULL AND response <> ''
+         THEN json_extract_string(response, '$.xProtFe[0].rProtFe.gInfProt.dProtAut') END
+    AS auth_protocol,
+  CASE WHEN auth_protocol IS NOT NULL AND auth_protocol <> '' THEN 'stored'
+       WHEN pac_response IS NOT NULL AND pac_response <> '' THEN 'xml'
+       WHEN response IS NOT NULL AND response <> '' THEN 'json' END AS source
+FROM invoices
+"""
+
+RECONCILE_PROTOCOL_SQL = f"""
+SELECT invoice_id,
+  CASE WHEN response_code = '0920' THEN coalesce(auth_protocol, '')
+       WHEN qr_url IS NOT NULL AND qr_url <> ''
+         THEN coalesce({XML_PROTOCOL_SQL.format(c='pac_response')}, '')
+       ELSE '' END AS auth_protocol
+FROM invoices
+"""

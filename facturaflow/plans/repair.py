@@ -116,3 +116,38 @@ def filter_incomplete_query(spark: SparkSession, root: str) -> DataFrame:
 def price_load_status_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return price_load_status(t.price_log, t.file_log)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INCOMPLETE_SQL = ("date_issue IS NOT NULL AND (issued_at IS NULL OR issuer_ruc IS NULL "
+                  "OR environment IS NULL)")
+
+FILTER_INCOMPLETE_SQL = f"""
+SELECT invoice_id, date_issue, issued_at, issuer_ruc, environment FROM invoices
+WHERE {INCOMPLETE_SQL}
+"""
+
+TAKE_PENDING_BATCH_SQL = f"""
+SELECT invoice_id, cufe FROM invoices WHERE {INCOMPLETE_SQL} ORDER BY invoice_id LIMIT 10000
+"""
+
+DECODE_KEYS_SQL = """
+SELECT invoice_id,
+       nullif(ltrim(substr(cufe, 4, 20), '0'), '') AS issuer_ruc,
+       CASE WHEN regexp_full_match(substr(cufe, 31, 8), '[0-9]{8}')
+            THEN CAST(try_strptime(substr(cufe, 31, 8), '%Y%m%d') AS DATE) END AS key_date,
+       substr(cufe, 52, 2) AS issuing_type,
+       CASE WHEN regexp_full_match(substr(cufe, 54, 1), '[0-9]')
+            THEN CAST(substr(cufe, 54, 1) AS TINYINT) END AS environment
+FROM invoices
+"""
+
+PRICE_LOAD_STATUS_SQL = """
+SELECT f.log_id, f.file_name, count(p.log_id) AS rows,
+       count(*) FILTER (WHERE p.processed) AS processed_rows,
+       count(*) FILTER (WHERE p.complete) AS complete_rows,
+       count(DISTINCT p.product_id) AS products
+FROM file_log f LEFT JOIN price_log p ON p.log_id = f.log_id
+GROUP BY f.log_id, f.file_name
+"""

@@ -279,3 +279,114 @@ def approx_distinct_keys_query(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_amount_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_amount_quantiles(Tables(spark, root).invoices)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+KEY_DATE_SQL = ("CASE WHEN regexp_full_match(substr({c}, 31, 8), '[0-9]{{8}}') "
+                "THEN CAST(try_strptime(substr({c}, 31, 8), '%Y%m%d') AS DATE) END")
+
+TENANT_REPORT_SQL = """
+SELECT i.tenant_id, t.tenant, i.company_id, c.company, i.resolution, i.response_code,
+       count(*) AS invoice_count
+FROM invoices i
+JOIN tenants t ON t.tenant_id = i.tenant_id
+JOIN companies c ON c.company_id = i.company_id AND c.tenant_id = i.tenant_id
+WHERE i.active AND i.created_at >= TIMESTAMP '2026-01-01 00:00:00'
+  AND t.catalog IS NOT NULL AND upper(t.catalog) NOT LIKE '%BK%'
+GROUP BY i.tenant_id, t.tenant, i.company_id, c.company, i.resolution, i.response_code
+"""
+
+COUNT_BY_OUTCOME_SQL = """
+SELECT tenant_id, company_id, resolution, response_code, count(*) AS invoice_count
+FROM invoices GROUP BY tenant_id, company_id, resolution, response_code
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT cufe, count(*) AS invoices, count(DISTINCT company_id) AS companies,
+       min(invoice_id) AS first_invoice_id, max(invoice_id) AS last_invoice_id,
+       min(created_at) AS first_created_at
+FROM invoices WHERE active AND cufe IS NOT NULL GROUP BY cufe HAVING count(*) >= 2
+"""
+
+MALFORMED_KEY_REPORT_SQL = f"""
+SELECT * FROM (
+  SELECT invoice_id, cufe, length(cufe) <> 64 AS bad_length,
+         regexp_full_match(substr(cufe, 4, 20), '0{{20}}') AS zero_ruc,
+         ({KEY_DATE_SQL.format(c='cufe')}) IS NULL AS bad_date,
+         NOT regexp_full_match(substr(cufe, 54, 1), '[0-9]') AS bad_environment
+  FROM invoices WHERE cufe IS NOT NULL)
+WHERE bad_length OR zero_ruc OR bad_date OR bad_environment
+"""
+
+LATE_INVOICE_REPORT_SQL = f"""
+WITH d AS (SELECT company_id, created_at, {KEY_DATE_SQL.format(c='cufe')} AS kd
+           FROM invoices)
+SELECT company_id,
+       count(*) FILTER (WHERE created_at >= CAST(kd + 2 AS TIMESTAMP)) AS late_invoices,
+       count(*) AS dated_invoices,
+       CAST(max(CASE WHEN created_at >= CAST(kd + 2 AS TIMESTAMP)
+                     THEN CAST(created_at AS DATE) - kd END) AS INTEGER) AS max_days_late
+FROM d WHERE kd IS NOT NULL GROUP BY company_id
+HAVING count(*) FILTER (WHERE created_at >= CAST(kd + 2 AS TIMESTAMP)) > 0
+"""
+
+ORPHAN_INVOICES_SQL = """
+SELECT * FROM (
+  SELECT i.invoice_id, i.company_id, i.tenant_id,
+         CASE WHEN c.company_id IS NULL THEN 'no_company'
+              WHEN i.tenant_id IS DISTINCT FROM c.tenant_id THEN 'tenant_mismatch'
+              WHEN t.tenant_id IS NULL THEN 'no_tenant' END AS reason
+  FROM invoices i LEFT JOIN companies c ON c.company_id = i.company_id
+  LEFT JOIN tenants t ON t.tenant_id = i.tenant_id)
+WHERE reason IS NOT NULL
+"""
+
+UNCERTIFIED_ISSUERS_SQL = """
+SELECT i.company_id, count(*) AS uncovered_invoices, min(i.created_at) AS first_uncovered_at
+FROM invoices i
+WHERE NOT EXISTS (SELECT 1 FROM certificates c WHERE c.company_id = i.company_id
+                  AND c.valid_from <= i.created_at
+                  AND (c.valid_to IS NULL OR i.created_at < c.valid_to))
+GROUP BY i.company_id
+"""
+
+TOP_REJECTING_COMPANIES_SQL = """
+WITH r AS (SELECT tenant_id, company_id, count(*) AS rejected FROM invoices
+           WHERE active AND response_code IS NOT NULL
+             AND response_code NOT IN ('0920', '0260')
+           GROUP BY tenant_id, company_id),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY tenant_id
+                     ORDER BY rejected DESC, company_id) AS INTEGER) AS rank FROM r)
+SELECT k.tenant_id, k.rank, k.company_id, c.company, k.rejected
+FROM k LEFT JOIN companies c ON c.company_id = k.company_id WHERE k.rank <= 20
+"""
+
+QUEUE_AGING_SQL = """
+WITH q AS (SELECT tenant_id, amount,
+             floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(created_at))
+                   / 86400000000.0) AS age
+           FROM invoices WHERE active AND response_code = '0260'
+             AND created_at <= TIMESTAMP '2026-07-01 00:00:00')
+SELECT tenant_id,
+       CASE WHEN age < 2 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30'
+            ELSE '31+' END AS band,
+       count(*) AS invoices, CAST(sum(amount) AS DECIMAL(28, 2)) AS amount
+FROM q GROUP BY ALL
+"""
+
+AMOUNT_PAYLOAD_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT invoice_id, amount,
+         TRY_CAST(CASE WHEN json_valid(payload)
+                       THEN json_extract_string(payload, '$.gTot.dVTot') END
+                  AS DECIMAL(18, 2)) AS payload_total
+  FROM invoices)
+WHERE amount IS DISTINCT FROM payload_total
+"""
+
+APPROX_DISTINCT_KEYS_EXACT_SQL = """
+SELECT tenant_id, CAST(date_trunc('month', created_at) AS DATE) AS month,
+       count(DISTINCT cufe) AS distinct_keys
+FROM invoices WHERE cufe IS NOT NULL GROUP BY ALL
+"""

@@ -134,3 +134,97 @@ def write_routed_ledgers_query(spark: SparkSession, root: str, path: str | None
     files.write_routed(verdicts, target)
     return files.read_routed(spark, target)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states the same result over views named like the tables; the test
+# suite compares it with the Spark query above.
+
+BARE_KEY_SQL = ("regexp_replace(regexp_replace(regexp_replace({c}, '\\s+', '', 'g'), "
+                "'^Cufe', ''), '^FE', '')")
+
+FILTER_STATE_SQL = """
+SELECT invoice_id, company_id, response_code, queue_state FROM invoices
+WHERE active AND response_code IN ('0920', '0260')
+"""
+
+FILTER_MISSING_RECEIPT_SQL = """
+SELECT invoice_id, company_id, cufe FROM invoices
+WHERE active AND response_code = '0920' AND receipt IS NULL AND notification IS NULL
+"""
+
+FILTER_DATE_RANGE_SQL = """
+SELECT invoice_id, created_at FROM invoices
+WHERE CAST(created_at AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+"""
+
+FILTER_MONTH_SQL = """
+SELECT invoice_id, created_at FROM invoices
+WHERE created_at >= TIMESTAMP '2025-06-01' AND created_at < TIMESTAMP '2025-07-01'
+"""
+
+EXCLUDE_BACKUP_TENANTS_SQL = """
+SELECT tenant_id, tenant, catalog FROM tenants
+WHERE catalog IS NOT NULL AND upper(catalog) NOT LIKE '%BK%'
+"""
+
+JOIN_COMPANY_CODES_SQL = """
+SELECT i.invoice_id, i.company_id, c.company_code
+FROM invoices i JOIN companies c ON c.company_id = i.company_id
+"""
+
+LOOKUP_KEYS_SQL = f"""
+WITH k AS (SELECT {BARE_KEY_SQL.format(c='cufe')} AS bare FROM worklist)
+SELECT k.bare AS cufe, i.invoice_id FROM k JOIN invoices i ON i.cufe = k.bare
+"""
+
+COMPANY_CERTIFICATES_SQL = """
+SELECT c.company_id, c.company, x.cert_id, x.serial
+FROM companies c LEFT JOIN certificates x ON x.company_id = c.company_id
+"""
+
+TENANT_ACTIVE_KEYS_SQL = """
+SELECT t.tenant_id, k.key_id, k.api_key
+FROM tenants t JOIN api_keys k ON k.tenant_id = t.tenant_id WHERE k.active
+"""
+
+COUNT_PENDING_SQL = """
+SELECT count(*) AS pending FROM worklist WHERE validated = false AND cufe IS NOT NULL
+"""
+
+COUNT_BY_KEY_SQL = """
+SELECT w.cufe, count(*) AS key_count
+FROM worklist w JOIN invoices i ON i.cufe = w.cufe GROUP BY w.cufe
+"""
+
+DEDUPE_REJECTED_BY_KEY_SQL = """
+SELECT cufe, invoice_id, company_id, created_at, payload FROM (
+  SELECT *, row_number() OVER (PARTITION BY cufe ORDER BY invoice_id) AS rn
+  FROM invoices WHERE active AND response_code = '0141' AND cufe IS NOT NULL)
+WHERE rn = 1
+"""
+
+ASSIGN_BATCHES_SQL = """
+SELECT company_id, ruc, p AS position, p // 50 AS batch FROM (
+  SELECT company_id, ruc,
+         row_number() OVER (ORDER BY ruc NULLS FIRST, company_id NULLS FIRST) - 1 AS p
+  FROM companies)
+"""
+
+NORMALIZE_KEYS_SQL = f"""
+SELECT cufe, {BARE_KEY_SQL.format(c='cufe')} AS bare_key,
+       'FE' || {BARE_KEY_SQL.format(c='cufe')} AS prefixed_key
+FROM worklist
+"""
+
+SPLIT_KEY_FILE_SQL = """
+SELECT p // 499 + 1 AS chunk, p AS position, cufe, listed_at FROM (
+  SELECT cufe, listed_at,
+         row_number() OVER (ORDER BY listed_at NULLS FIRST, cufe NULLS FIRST,
+                            key_count NULLS FIRST, validated NULLS FIRST, url NULLS FIRST,
+                            registered NULLS FIRST, qr_used NULLS FIRST,
+                            resolution NULLS FIRST, response_code NULLS FIRST,
+                            auth_protocol NULLS FIRST, in_ledger NULLS FIRST,
+                            amount NULLS FIRST) - 1 AS p
+  FROM worklist)
+"""

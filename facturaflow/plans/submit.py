@@ -433,3 +433,139 @@ def validate_taxpayers_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ledger, _ = validate_taxpayers(taxpayer_file(t.companies), t.service_responses)
     return ledger
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def latest_answers_sql(kind: str) -> str:
+    return f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_key
+                  ORDER BY received_at DESC, response_id DESC) AS rn
+                FROM service_responses WHERE request_kind = '{kind}') WHERE rn = 1)"""
+
+
+def outcome_sql(b: str) -> str:
+    """Submission outcome of the JSON text ``b``."""
+    return f"""CASE WHEN {b} IS NULL OR NOT json_valid({b}) THEN 'malformed'
+      WHEN json_type({b}, '$.Data') IS NULL THEN 'ignored'
+      WHEN json_type({b}, '$.Data') = 'NULL' THEN 'error'
+      WHEN json_type({b}, '$.Data[0]') IS NULL THEN 'malformed'
+      WHEN json_type({b}, '$.Data[0].gResProc') IS NULL THEN 'no_result'
+      WHEN json_extract_string({b}, '$.Data[0].gResProc.dCodRes') = '0920' THEN 'processed'
+      WHEN json_extract_string({b}, '$.Data[0].gResProc.dCodRes') = '0260' THEN 'queued'
+      ELSE 'unknown_code' END"""
+
+
+def stored_sql(b: str) -> str:
+    return f"""CASE WHEN {b} IS NULL OR NOT json_valid({b}) THEN NULL
+      WHEN json_type({b}, '$.Data') = 'NULL' THEN CAST(json_extract({b}, '$.Errors') AS VARCHAR)
+      WHEN json_type({b}, '$.Data[0]') IS NOT NULL
+        THEN CAST(json_extract({b}, '$.Data[0].xProtFe') AS VARCHAR) END"""
+
+
+CLASSIFY_SUBMISSIONS_SQL = f"""
+SELECT response_id, outcome,
+       CASE WHEN outcome IN ('processed', 'queued', 'unknown_code')
+            THEN json_extract_string(body, '$.Data[0].gResProc.dCodRes') END AS code,
+       CASE WHEN outcome IN ('processed', 'queued', 'unknown_code')
+            THEN json_extract_string(body, '$.Data[0].gResProc.dMsgRes') END AS message,
+       CASE WHEN json_valid(body)
+            THEN json_extract_string(body, '$.Data[0].xProtFe[0].rProtFe.dCufe') END
+         AS returned_cufe
+FROM (SELECT *, {outcome_sql('body')} AS outcome FROM service_responses
+      WHERE request_kind = 'submission')
+"""
+
+LAST_WRITE_WINS_SQL = """
+SELECT request_kind, request_key, response_id, status, body, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_kind, request_key
+                               ORDER BY received_at DESC, response_id DESC) AS rn
+  FROM service_responses) WHERE rn = 1
+"""
+
+DISTINCT_NOTE_PAYLOADS_SQL = """
+SELECT DISTINCT cufe, payload FROM credit_notes WHERE state = '0'
+"""
+
+SUBMIT_CREDIT_NOTES_SQL = f"""
+WITH n AS (SELECT DISTINCT note_id, cufe FROM credit_notes WHERE state = 'NO'),
+a AS {latest_answers_sql('submission')},
+j AS (SELECT n.note_id, n.cufe, a.body, {outcome_sql('a.body')} AS outcome
+      FROM n JOIN a ON a.request_key = n.cufe)
+SELECT note_id, cufe,
+       CASE outcome WHEN 'processed' THEN 'SI' WHEN 'queued' THEN 'Quizas ten FE'
+                    ELSE 'NO' END AS state,
+       {stored_sql('body')} AS response
+FROM j WHERE outcome IN ('processed', 'queued', 'unknown_code')
+"""
+
+SUBMIT_CREDIT_NOTES_ONCE_SQL = f"""
+WITH n AS (SELECT DISTINCT cufe, payload FROM credit_notes WHERE state = '0'),
+a AS {latest_answers_sql('submission')},
+j AS (SELECT n.cufe, n.payload, a.body, {outcome_sql('a.body')} AS outcome
+      FROM n JOIN a ON a.request_key = n.cufe)
+SELECT cufe, payload, '1' AS state, {stored_sql('body')} AS response
+FROM j WHERE outcome IN ('processed', 'queued', 'unknown_code', 'error')
+"""
+
+RELEASE_QUEUE_SQL = f"""
+WITH a AS {latest_answers_sql('queue')}
+SELECT i.invoice_id, i.cufe, i.tenant_id,
+       CASE WHEN a.response_id IS NULL THEN NULL
+            WHEN a.status = 200 AND json_valid(a.body)
+              THEN coalesce(json_type(a.body, '$.proccesResul') = 'BOOLEAN'
+                            AND json_extract_string(a.body, '$.proccesResul') = 'true', false)
+            ELSE false
+       END AS released
+FROM invoices i LEFT JOIN a ON a.request_key = i.cufe
+WHERE i.active AND i.queue_state = 3 AND i.cufe IS NOT NULL
+"""
+
+REQUEST_RECEIPTS_ACK_SQL = f"""
+WITH a AS {latest_answers_sql('receipt')}
+SELECT i.invoice_id, c.company_code,
+       CASE WHEN a.response_id IS NOT NULL THEN a.status = 200 END AS acknowledged
+FROM invoices i JOIN companies c ON c.company_id = i.company_id
+LEFT JOIN a ON a.request_key = 'FE' || i.cufe
+WHERE i.active AND i.response_code = '0920' AND i.receipt IS NULL
+  AND i.notification IS NULL AND i.cufe IS NOT NULL
+"""
+
+KEY_ACCEPTED_SQL = """CASE WHEN a.status = 200 AND json_valid(a.body)
+       THEN coalesce(json_type(a.body, '$.Data') = 'OBJECT'
+                     AND json_extract_string(a.body, '$.Status.Code') = '200', false)
+       ELSE false END"""
+
+FIRST_VALID_KEY_SQL = f"""
+WITH a AS {latest_answers_sql('key_check')},
+ok AS (SELECT k.tenant_id, k.key_id, a.body FROM api_keys k
+       JOIN a ON a.request_key = CAST(k.key_id AS VARCHAR)
+       WHERE k.active AND {KEY_ACCEPTED_SQL})
+SELECT tenant_id, min(key_id) AS key_id FROM ok GROUP BY tenant_id
+"""
+
+RESOLVE_TENANT_SOURCES_SQL = f"""
+WITH a AS {latest_answers_sql('key_check')},
+ok AS (SELECT k.tenant_id, k.key_id, a.body,
+              row_number() OVER (PARTITION BY k.tenant_id ORDER BY k.key_id) AS rn
+       FROM api_keys k JOIN tenants t ON t.tenant_id = k.tenant_id
+       JOIN a ON a.request_key = CAST(k.key_id AS VARCHAR)
+       WHERE k.active AND {KEY_ACCEPTED_SQL})
+SELECT tenant_id, key_id, json_extract_string(body, '$.Data.DataSource') AS data_source,
+       json_extract_string(body, '$.Data.InitialCatalog') AS catalog
+FROM ok WHERE rn = 1
+"""
+
+CLASSIFY_ACKS_SQL = f"""
+SELECT response_id, request_kind,
+  CASE request_kind
+    WHEN 'queue' THEN CASE WHEN status = 200 AND json_valid(body)
+      THEN coalesce(json_type(body, '$.proccesResul') = 'BOOLEAN'
+                    AND json_extract_string(body, '$.proccesResul') = 'true', false)
+      ELSE false END
+    WHEN 'key_check' THEN CASE WHEN status = 200 AND json_valid(body)
+      THEN coalesce(json_type(body, '$.Data') = 'OBJECT'
+                    AND json_extract_string(body, '$.Status.Code') = '200', false)
+      ELSE false END
+    ELSE status = 200 END AS ok
+FROM service_responses WHERE request_kind IN ('receipt', 'email', 'queue', 'key_check')
+"""
