@@ -283,11 +283,11 @@ def assign_positions(df: DataFrame, order_by: Sequence[str], partitions: int | N
 
 def assign_batches(df: DataFrame, size: int, order_by: Sequence[str],
                    batch: str = "batch", position: str = "position",
-                   first_batch: int = 0) -> DataFrame:
+                   first_batch: int = 0, partitions: int | None = None) -> DataFrame:
     """Consecutive fixed-size batches in the given order; only the last is short."""
     if size < 1:
         raise ValueError("batch size must be positive")
-    return (assign_positions(df, order_by, position=position)
+    return (assign_positions(df, order_by, partitions=partitions, position=position)
             .withColumn(batch, (F.floor(F.col(position) / F.lit(size)) + first_batch)
                         .cast("bigint")))
 
