@@ -75,7 +75,8 @@ def reconcile_worklist(worklist: DataFrame, invoices: DataFrame, pages: DataFram
     best = best_invoice_per_key(invoices, pending).withColumnRenamed("cufe", "bare_key")
     matched = pending.join(best, "bare_key", "left")
     verdict = verify_with_fallback(matched, pages, key="bare_key", qr="qr_url",
-                                   base_url=base_url).filter(F.col("registered").isNotNull())
+                                   base_url=base_url, materialize=True
+                                   ).filter(F.col("registered").isNotNull())
     hit = F.col("invoice_id").isNotNull()
     return verdict.select(
         "cufe",
