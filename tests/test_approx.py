@@ -49,4 +49,4 @@ def test_amount_quantile_ranks(spark, data_dir, folder):
             target = math.ceil(q * n)
             lo = sum(1 for a in amounts if a < value) + 1
             hi = sum(1 for a in amounts if a <= value)
-            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (company, q)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (company, q)
