@@ -144,3 +144,24 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """Write a response table once and read it back, so later actions never resend."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def deliver(requests: DataFrame, url: str, responses_path: str,
+            transport: Callable[[str, str], tuple[int, str]] = http_post_json,
+            partitions: int | None = None, concurrency: int = 4) -> DataFrame:
+    """Send each request whose ``request_id`` has no stored answer yet, append the answers
+    to the response table at ``responses_path`` and return the whole table.
+
+    The response table is the record of what was sent: a rerun after a stop sends only
+    what is still unanswered, and the answers are written before anyone reads them."""
+    from pyspark.errors import AnalysisException
+    spark = requests.sparkSession
+    try:
+        answered = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path).select(
+            "request_id")
+    except AnalysisException:
+        answered = spark.createDataFrame([], "request_id string")
+    todo = requests.join(answered, "request_id", "left_anti")
+    post_requests(todo, url, transport, partitions, concurrency).write.mode("append").parquet(
+        responses_path)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)

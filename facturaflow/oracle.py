@@ -30,6 +30,7 @@ def all_sql() -> dict[str, str]:
         "decode_keys": repair.DECODE_KEYS_SQL,
         "price_load_status": repair.PRICE_LOAD_STATUS_SQL,
         "tenant_report": report.TENANT_REPORT_SQL,
+        "export_report_html": report.EXPORT_REPORT_HTML_SQL,
         "count_by_outcome": report.COUNT_BY_OUTCOME_SQL,
         "duplicate_key_report": report.DUPLICATE_KEY_REPORT_SQL,
         "malformed_key_report": report.MALFORMED_KEY_REPORT_SQL,
@@ -63,4 +64,6 @@ def all_sql() -> dict[str, str]:
         "first_valid_key": submit.FIRST_VALID_KEY_SQL,
         "resolve_tenant_sources": submit.RESOLVE_TENANT_SOURCES_SQL,
         "classify_acks": submit.CLASSIFY_ACKS_SQL,
+        "resubmit_rejected": submit.RESUBMIT_REJECTED_SQL,
+        "extract_errors": submit.EXTRACT_ERRORS_SQL,
     }

@@ -102,6 +102,35 @@ def snapshot_key_counts(keys: DataFrame, invoices: DataFrame) -> DataFrame:
     return R.count_by_key(keys, invoices, key="cufe")
 
 
+def append_key_counts(counts: DataFrame, target: str) -> None:
+    """Append a snapshot of key counts to the key-count table at ``target``."""
+    counts.select("cufe", "key_count").write.mode("append").parquet(target)
+
+
+AUDIT_COLUMNS = ["validated", "registered", "qr_used"]
+PROMOTE_COLUMNS = ["response_code", "resolution", "status_text", "queue_state", "qr_url",
+                   "auth_protocol"]
+
+
+def apply_audit(period_invoices: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """New extract snapshot with the three flags set by invoice id; invoices whose page
+    failed have no verdict and keep their flags (still pending)."""
+    return R.update_by_key(period_invoices, verdicts, "invoice_id", AUDIT_COLUMNS)
+
+
+def apply_promotion(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """New invoice snapshot with promoted invoices processed; the deciding url is stored
+    as the invoice's QR link."""
+    ch = changes.withColumnRenamed("url", "qr_url")
+    return R.update_by_key(invoices, ch, "invoice_id", PROMOTE_COLUMNS)
+
+
+def apply_deactivation(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """New invoice snapshot with the listed unregistered invoices soft-deleted."""
+    return R.update_by_key(invoices, changes.select("invoice_id", "active"), "invoice_id",
+                           ["active"])
+
+
 def audit_period(period_invoices: DataFrame, pages: DataFrame,
                  base_url: str = K.LOOKUP_BASE_URL) -> DataFrame:
     """Verdicts for the active, unvalidated invoices of an extract, by invoice id."""
@@ -176,8 +205,12 @@ def match_worklist_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_key_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Count invoices per listed key and append the counts to a new key-count table."""
+    from facturaflow.session import scratch_path
     t = Tables(spark, root)
-    return snapshot_key_counts(t.worklist.select("cufe"), t.invoices)
+    target = scratch_path(spark, "key_counts")
+    append_key_counts(snapshot_key_counts(t.worklist.select("cufe"), t.invoices), target)
+    return spark.read.parquet(target)
 
 
 AUDIT_YEAR, AUDIT_MONTH = 2026, 3

@@ -45,8 +45,8 @@ def sort_report(report: DataFrame) -> DataFrame:
                             ("tenant", "tenant_id", "company", "resolution", "response_code")])
 
 
-REPORT_ORDER = ["tenant", "tenant_id", "company", "company_id", "resolution",
-                "response_code"]
+REPORT_ORDER = ["tenant", "tenant_id", "company", "resolution", "response_code",
+                "company_id"]
 REPORT_HEADERS = ["Tenant", "Company", "Conteo", "Resolution", "Response_Code"]
 
 
@@ -390,3 +390,28 @@ SELECT tenant_id, CAST(date_trunc('month', created_at) AS DATE) AS month,
        count(DISTINCT cufe) AS distinct_keys
 FROM invoices WHERE cufe IS NOT NULL GROUP BY ALL
 """
+
+
+def escape_sql(c: str) -> str:
+    out = c
+    for raw, ent in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"),
+                     ("''", "&#x27;")):
+        out = f"replace({out}, '{raw}', '{ent}')"
+    return f"coalesce({out}, '')"
+
+
+EXPORT_REPORT_HTML_SQL = f"""
+WITH r AS ({TENANT_REPORT_SQL})
+SELECT CAST(0 AS BIGINT) AS line,
+       '<tr><th>Tenant</th><th>Company</th><th>Conteo</th><th>Resolution</th>'
+       || '<th>Response_Code</th></tr>' AS html
+UNION ALL
+SELECT row_number() OVER (ORDER BY tenant NULLS FIRST, tenant_id NULLS FIRST,
+                          company NULLS FIRST, resolution NULLS FIRST,
+                          response_code NULLS FIRST, company_id NULLS FIRST) AS line,
+       '<tr><td>' || {escape_sql('tenant')} || '</td><td>' || {escape_sql('company')}
+       || '</td><td>' || CAST(invoice_count AS VARCHAR) || '</td><td>'
+       || {escape_sql('resolution')} || '</td><td>' || {escape_sql('response_code')}
+       || '</td></tr>' AS html
+FROM r
+"""

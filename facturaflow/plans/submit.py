@@ -154,6 +154,27 @@ def validate_taxpayers(taxpayers: DataFrame, responses: DataFrame,
     return ledger, pending
 
 
+TAXPAYER_LEDGER_SCHEMA = ", ".join(f"{c} string" for c in LEDGER_COLUMNS if c != "route")
+
+
+def run_taxpayer_file(spark: SparkSession, taxpayers: DataFrame, responses: DataFrame,
+                      ledger_path: str) -> DataFrame:
+    """Validate the numbers not yet in a ledger and append the results to
+    ``<ledger_path>/route=affiliated|not_affiliated`` (CSV with a header) in one pass.
+    Returns the numbers still pending, to report and retry."""
+    from pyspark.errors import AnalysisException
+
+    from facturaflow.sources import files
+    try:
+        done = (spark.read.schema(TAXPAYER_LEDGER_SCHEMA).option("header", "true")
+                .csv(ledger_path).select("dRuc"))
+    except AnalysisException:
+        done = spark.createDataFrame([], "dRuc string")
+    ledger, pending = validate_taxpayers(taxpayers, responses, done)
+    files.write_csv(ledger, ledger_path, mode="append", sep=",", partition_by=["route"])
+    return pending
+
+
 # ---------------------------------------------------------------- resubmission
 
 def resubmit_requests(invoices: DataFrame, company_id: str, year: int, month: int
@@ -555,6 +576,55 @@ SELECT tenant_id, key_id, json_extract_string(body, '$.Data.DataSource') AS data
 FROM ok WHERE rn = 1
 """
 
+def error_code_sql(b: str) -> str:
+    return f"""CASE WHEN NOT json_valid({b}) THEN NULL
+      WHEN json_extract_string({b}, '$.Status.Code') = 'A400'
+        THEN json_extract_string({b}, '$.Status.Message.dCodRes')
+      WHEN json_type({b}, '$.Status') IS NOT NULL
+        THEN coalesce(json_extract_string({b}, '$.Status.dCodRes'),
+                      json_extract_string({b}, '$.Status.Code')) END"""
+
+
+def error_message_sql(b: str) -> str:
+    return f"""CASE WHEN NOT json_valid({b}) THEN NULL
+      WHEN json_extract_string({b}, '$.Status.Code') = 'A400'
+        THEN json_extract_string({b}, '$.Status.Message.dMsgRes')
+      WHEN json_type({b}, '$.Status') IS NOT NULL
+        THEN json_extract_string({b}, '$.Status.Message')
+      WHEN json_type({b}, '$.Errors') IS NOT NULL
+        THEN CAST(json_extract({b}, '$.Errors') AS VARCHAR) END"""
+
+
+RESUBMIT_REJECTED_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cufe ORDER BY invoice_id)
+                          AS rn FROM invoices
+                          WHERE active AND response_code = '0141'
+                            AND company_id = 'CO-0000000001' AND cufe IS NOT NULL
+                            AND created_at >= TIMESTAMP '2025-06-01'
+                            AND created_at < TIMESTAMP '2025-07-01') WHERE rn = 1),
+a AS {latest_answers_sql('submission')},
+j AS (SELECT r.invoice_id, r.cufe, a.response_id, a.body,
+             CASE WHEN a.response_id IS NULL THEN 'missing' ELSE {outcome_sql('a.body')} END
+               AS outcome
+      FROM r LEFT JOIN a ON a.request_key = r.cufe)
+SELECT invoice_id, cufe, outcome,
+  CASE WHEN outcome IN ('processed', 'queued', 'unknown_code')
+       THEN json_extract_string(body, '$.Data[0].gResProc.dCodRes')
+       WHEN body IS NOT NULL THEN {error_code_sql('body')} END AS code,
+  CASE WHEN outcome IN ('processed', 'queued', 'unknown_code')
+       THEN json_extract_string(body, '$.Data[0].gResProc.dMsgRes')
+       WHEN body IS NOT NULL THEN {error_message_sql('body')} END AS message,
+  CASE WHEN body IS NOT NULL AND json_valid(body)
+       THEN json_extract_string(body, '$.Data[0].xProtFe[0].rProtFe.dCufe') END AS returned_cufe
+FROM j
+"""
+
+EXTRACT_ERRORS_SQL = f"""
+SELECT response_id, {error_code_sql('body')} AS code, {error_message_sql('body')} AS message
+FROM service_responses
+WHERE request_kind = 'submission' AND ({outcome_sql('body')}) = 'error'
+"""
+
 CLASSIFY_ACKS_SQL = f"""
 SELECT response_id, request_kind,
   CASE request_kind

@@ -55,3 +55,14 @@ def test_post_requests_keeps_every_answer(spark):
     got = {r.request_id: (r.status, r.body) for r in
            post_requests(reqs, "http://svc.invalid", make_post()).collect()}
     assert got == {"r1": (200, '{"echo": {"a":1}}'), "r2": (200, '{"echo": {"b":2}}')}
+
+
+def test_deliver_sends_each_request_once(spark, tmp_path):
+    from facturaflow.operators.remote import deliver
+    path = str(tmp_path / "answers")
+    reqs = spark.createDataFrame([("r1", "{}"), ("r2", "{}")], "request_id string, body string")
+    first = deliver(reqs, "http://svc.invalid", path, make_post())
+    more = reqs.unionByName(spark.createDataFrame([("r3", "{}")], reqs.schema))
+    second = deliver(more, "http://svc.invalid", path, make_post())
+    assert first.count() == 2
+    assert sorted(r.request_id for r in second.collect()) == ["r1", "r2", "r3"]

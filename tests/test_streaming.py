@@ -109,3 +109,25 @@ def test_portal_verdict_and_outcome_streams(spark, data_dir, tmp_path):
         SELECT {outcome_sql('body')} AS outcome, count(*) AS requests FROM l GROUP BY 1""",
                        outcomes.columns)
     assert rows(outcomes) == want
+
+
+def test_taxpayer_stream_equals_batch_and_ledgers_resume(spark, data_dir, tmp_path):
+    from facturaflow.plans.submit import run_taxpayer_file, taxpayer_file, validate_taxpayers
+    src = os.path.join(data_dir, "sf0.01")
+    t = Tables(spark, src)
+    split_table(spark, src, "companies", str(tmp_path), 3)
+    stream = stream_table(spark, str(tmp_path), "companies", 1).select(
+        F.col("ruc").alias("dRuc"), F.col("ruc_type").alias("dTipoRuc"))
+    streamed = jobs.validate_arriving_taxpayers(spark, stream, t.service_responses,
+                                                str(tmp_path / "o"), str(tmp_path / "c"))
+    batch, _ = validate_taxpayers(taxpayer_file(t.companies), t.service_responses)
+    assert rows(streamed) == rows(batch)
+    ledgers = str(tmp_path / "ledgers")
+    half = taxpayer_file(t.companies).filter(F.hash("dRuc") % 2 == 0)
+    run_taxpayer_file(spark, half, t.service_responses, ledgers)
+    pending = run_taxpayer_file(spark, taxpayer_file(t.companies), t.service_responses, ledgers)
+    # CSV has one spelling for NULL and '': the ledger is read back with empty as ''.
+    back = (spark.read.option("header", "true").option("nullValue", "\u0000").csv(ledgers)
+            .select(*batch.columns))
+    assert rows(back) == rows(batch.na.fill(""))
+    assert pending.join(batch.select("dRuc"), "dRuc", "left_semi").count() == 0
