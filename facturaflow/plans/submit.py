@@ -166,8 +166,8 @@ def run_taxpayer_file(spark: SparkSession, taxpayers: DataFrame, responses: Data
 
     from facturaflow.sources import files
     try:
-        done = (spark.read.schema(TAXPAYER_LEDGER_SCHEMA).option("header", "true")
-                .csv(ledger_path).select("dRuc"))
+        done = files.read_ledger(spark, ledger_path, TAXPAYER_LEDGER_SCHEMA, sep=",").select(
+            "dRuc")
     except AnalysisException:
         done = spark.createDataFrame([], "dRuc string")
     ledger, pending = validate_taxpayers(taxpayers, responses, done)

@@ -126,8 +126,8 @@ def test_taxpayer_stream_equals_batch_and_ledgers_resume(spark, data_dir, tmp_pa
     half = taxpayer_file(t.companies).filter(F.hash("dRuc") % 2 == 0)
     run_taxpayer_file(spark, half, t.service_responses, ledgers)
     pending = run_taxpayer_file(spark, taxpayer_file(t.companies), t.service_responses, ledgers)
-    # CSV has one spelling for NULL and '': the ledger is read back with empty as ''.
-    back = (spark.read.option("header", "true").option("nullValue", "\u0000").csv(ledgers)
-            .select(*batch.columns))
-    assert rows(back) == rows(batch.na.fill(""))
+    from facturaflow.sources import files
+    back = files.read_ledger(spark, ledgers, ", ".join(f"{c} string" for c in batch.columns
+                                                       if c != "route"), sep=",")
+    assert rows(back.select(*batch.columns)) == rows(batch)
     assert pending.join(batch.select("dRuc"), "dRuc", "left_semi").count() == 0
