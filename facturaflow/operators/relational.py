@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from facturaflow.functions import documents as docs
 
 # Dimension tables at or under this many rows may be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _cols(cs: Iterable[str | Column]) -> list[Column]:
@@ -34,10 +34,12 @@ def _cols(cs: Iterable[str | Column]) -> list[Column]:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for ``df`` if it has at most ``max_rows`` rows, else ``df`` as is.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a big table;
-    beyond the limit the join falls back to a shuffle join.
+    The check takes at most ``max_rows + 1`` one-column rows, scanning partitions a few
+    at a time and stopping as soon as it has them, so it stays cheap on a big table.
+    Beyond the limit the join stays a shuffle join, which adaptive execution can still
+    turn into a broadcast or split where a key is skewed.
     """
-    n = df.limit(max_rows + 1).count()
+    n = len(df.select(F.lit(1).alias("_one")).take(max_rows + 1))
     return F.broadcast(df) if n <= max_rows else df
 
 
