@@ -64,6 +64,8 @@ def all_sql() -> dict[str, str]:
         "first_valid_key": submit.FIRST_VALID_KEY_SQL,
         "resolve_tenant_sources": submit.RESOLVE_TENANT_SOURCES_SQL,
         "classify_acks": submit.CLASSIFY_ACKS_SQL,
+        "note_state_audit": submit.NOTE_STATE_AUDIT_SQL,
+        "response_retry_report": submit.RESPONSE_RETRY_REPORT_SQL,
         "resubmit_rejected": submit.RESUBMIT_REJECTED_SQL,
         "extract_errors": submit.EXTRACT_ERRORS_SQL,
     }

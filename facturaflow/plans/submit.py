@@ -639,3 +639,71 @@ SELECT response_id, request_kind,
     ELSE status = 200 END AS ok
 FROM service_responses WHERE request_kind IN ('receipt', 'email', 'queue', 'key_check')
 """
+
+
+# ---------------------------------------------------------------- audits of the submission data
+
+PICKED_UP_STATES = {NOTE_STATE_PENDING: "pending", NOTE_ONCE_PENDING: "pending",
+                    NOTE_STATE_PROCESSED: "done", NOTE_STATE_QUEUED: "done",
+                    NOTE_ONCE_DONE: "done"}
+
+
+def note_state_audit(notes: DataFrame) -> DataFrame:
+    """Credit notes per stored state text: rows, distinct notes and distinct keys, and
+    whether a submission job picks the state up (``pending``), has settled it
+    (``done``), or never looks at it (``dirty``: other spellings, padding, NULL)."""
+    kind = F.lit("dirty")
+    for state, label in PICKED_UP_STATES.items():
+        kind = F.when(F.col("state") == state, F.lit(label)).otherwise(kind)
+    return (notes.groupBy("state").agg(F.count(F.lit(1)).alias("rows"),
+                                       F.count_distinct("note_id").alias("notes"),
+                                       F.count_distinct("cufe").alias("keys"))
+            .withColumn("handling", kind))
+
+
+def response_retry_report(responses: DataFrame) -> DataFrame:
+    """Per request kind: requests answered, requests answered more than once, and how
+    many of those ended with a different status or success than the first answer."""
+    order = F.struct("received_at", "response_id")
+    ok = (F.col("status") == 200)
+    per_request = responses.groupBy("request_kind", "request_key").agg(
+        F.count(F.lit(1)).alias("_answers"),
+        F.min_by(F.struct(F.col("status"), ok.alias("ok")), order).alias("_first"),
+        F.max_by(F.struct(F.col("status"), ok.alias("ok")), order).alias("_last"))
+    retried = F.col("_answers") > 1
+    return per_request.groupBy("request_kind").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(retried).alias("retried"),
+        F.count_if(retried & (F.col("_first.status") != F.col("_last.status")))
+        .alias("status_changed"),
+        F.count_if(retried & ~F.col("_first.ok") & F.col("_last.ok")).alias("recovered"),
+        F.max("_answers").alias("max_answers"))
+
+
+def note_state_audit_query(spark: SparkSession, root: str) -> DataFrame:
+    return note_state_audit(Tables(spark, root).credit_notes)
+
+
+def response_retry_report_query(spark: SparkSession, root: str) -> DataFrame:
+    return response_retry_report(Tables(spark, root).service_responses)
+
+
+NOTE_STATE_AUDIT_SQL = """
+SELECT state, count(*) AS rows, count(DISTINCT note_id) AS notes, count(DISTINCT cufe) AS keys,
+       CASE WHEN state IN ('NO', '0') THEN 'pending'
+            WHEN state IN ('SI', 'Quizas ten FE', '1') THEN 'done' ELSE 'dirty' END AS handling
+FROM credit_notes GROUP BY state
+"""
+
+RESPONSE_RETRY_REPORT_SQL = """
+WITH r AS (SELECT request_kind, request_key, count(*) AS answers,
+             arg_min(status, (received_at, response_id)) AS first_status,
+             arg_max(status, (received_at, response_id)) AS last_status
+           FROM service_responses GROUP BY request_kind, request_key)
+SELECT request_kind, count(*) AS requests, count(*) FILTER (WHERE answers > 1) AS retried,
+       count(*) FILTER (WHERE answers > 1 AND first_status <> last_status) AS status_changed,
+       count(*) FILTER (WHERE answers > 1 AND first_status <> 200 AND last_status = 200)
+         AS recovered,
+       max(answers) AS max_answers
+FROM r GROUP BY request_kind
+"""
