@@ -344,3 +344,36 @@ def update_by_key(target: DataFrame, changes: DataFrame, on: Sequence[str] | str
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+# ---------------------------------------------------------------- key columns and ordering
+
+def normalize_keys(df: DataFrame, column: str = "cufe") -> DataFrame:
+    """Adds ``bare_key`` (stored form) and ``prefixed_key`` (``FE`` + stored form)."""
+    from facturaflow.functions import keys as K
+    bare = K.bare_key(column)
+    return df.withColumn("bare_key", bare).withColumn("prefixed_key", K.prefixed_key(bare))
+
+
+def add_lookup_url(df: DataFrame, base_url: str | None = None, key: str = "bare_key",
+                   column: str = "url") -> DataFrame:
+    """Adds the portal lookup url of a stored key: base followed by the prefixed key."""
+    from facturaflow.functions import keys as K
+    return df.withColumn(column, K.lookup_url(key, base_url or K.LOOKUP_BASE_URL))
+
+
+def add_tenant_label(df: DataFrame, catalog: str = "catalog") -> DataFrame:
+    """Adds ``tenant_label``: the catalog name without ``DB_``."""
+    from facturaflow.functions import keys as K
+    return df.withColumn("tenant_label", K.tenant_label(catalog))
+
+
+def sort_by_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Ascending by document key or tenant id (a range-partitioned distributed sort)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
+def union_tenants(frames: Sequence[DataFrame]) -> DataFrame:
+    """Per-tenant rows of one schema, concatenated with repeats kept."""
+    return union_all(frames)

@@ -114,3 +114,12 @@ def test_update_by_key_keeps_rows_and_sets_nulls(spark):
         (1, "k", "new"), (2, "k", "new"), (3, "z", "c"), (3, "z", "c")]
     nulls = R.update_by_key(target, changes.filter("seq = 1"), "key", ["v"])
     assert sorted(tuple(r) for r in nulls.collect())[:2] == [(1, "k", None), (2, "k", None)]
+
+
+def test_key_column_helpers(spark):
+    df = spark.createDataFrame([(" FE12 ", "DB_X"), (None, None)], "cufe string, catalog string")
+    out = R.add_tenant_label(R.add_lookup_url(R.normalize_keys(df), "http://p.invalid/?k="))
+    got = [tuple(r) for r in R.sort_by_key(out, "cufe").select(
+        "bare_key", "prefixed_key", "url", "tenant_label").collect()]
+    assert got == [(None, None, None, None), ("12", "FE12", "http://p.invalid/?k=FE12", "X")]
+    assert R.union_tenants([df, df]).count() == 4

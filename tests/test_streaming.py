@@ -131,3 +131,14 @@ def test_taxpayer_stream_equals_batch_and_ledgers_resume(spark, data_dir, tmp_pa
                                                        if c != "route"), sep=",")
     assert rows(back.select(*batch.columns)) == rows(batch)
     assert pending.join(batch.select("dRuc"), "dRuc", "left_semi").count() == 0
+
+
+def test_replayed_batch_replaces_itself(spark, tmp_path):
+    out = str(tmp_path / "o")
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    jobs.write_batch(df, out, 0)
+    jobs.write_batch(df, out, 1)
+    jobs.write_batch(df.unionByName(df), out, 1)
+    got = sorted(tuple(r) for r in jobs.read_batches(spark, out, "k string, v int").collect())
+    assert got == [("a", 1, 0), ("a", 1, 1), ("a", 1, 1)]
+    assert jobs.read_batches(spark, str(tmp_path / "none"), "k string").count() == 0
