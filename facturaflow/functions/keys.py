@@ -80,6 +80,26 @@ def key_flags(c: str | Column) -> dict[str, Column]:
     }
 
 
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from a datetime or ISO text, independent of the session
+    and driver time zones."""
+    import datetime as _dt
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    if isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
+        value = _dt.datetime(value.year, value.month, value.day)
+    return F.expr(f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(sep=' ')}'")
+
+
+def round_to_second(ts: Column) -> Column:
+    """Round a wall-clock timestamp half up to whole seconds. Only interval arithmetic on
+    ``timestamp_ntz`` is used, which does not go through any time zone."""
+    seconds = F.extract(F.lit("SECOND"), ts)
+    fraction = seconds - F.floor(seconds)
+    truncated = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
+    return F.when(fraction >= 0.5, truncated + F.expr("INTERVAL 1 SECOND")).otherwise(truncated)
+
+
 def parse_issue_time(c: str | Column) -> Column:
     """Raw ISO 8601 date-time -> wall-clock timestamp rounded half up to whole seconds.
 
@@ -87,8 +107,7 @@ def parse_issue_time(c: str | Column) -> Column:
     without shifting the clock. Unparsable text gives NULL.
     """
     parsed = F.trim(_col(c)).try_cast("timestamp_ntz")
-    rounded = F.date_trunc("second", parsed + F.expr("INTERVAL 500 MILLISECONDS"))
-    return rounded.cast("timestamp_ntz")
+    return round_to_second(parsed)
 
 
 def resolve_issue_time(date_issue: str | Column = "date_issue", cufe: str | Column = "cufe",

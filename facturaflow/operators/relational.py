@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturaflow.functions import documents as docs
+from facturaflow.functions import keys as K
 
 # Dimension tables at or under this many rows may be broadcast.
 BROADCAST_ROW_LIMIT = 100_000
@@ -111,8 +112,8 @@ def filter_date_range(df: DataFrame, first, last, column: str = "created_at") ->
     """Rows whose ``column`` falls on a day from ``first`` to ``last``, both whole."""
     lo = _day_start(first)
     hi = _day_start(last) + _dt.timedelta(days=1)
-    return df.filter((F.col(column) >= F.lit(lo).cast("timestamp_ntz"))
-                     & (F.col(column) < F.lit(hi).cast("timestamp_ntz")))
+    return df.filter((F.col(column) >= K.ntz_literal(lo))
+                     & (F.col(column) < K.ntz_literal(hi)))
 
 
 def month_bounds(year: int, month: int) -> tuple[_dt.datetime, _dt.datetime]:
@@ -124,15 +125,13 @@ def month_bounds(year: int, month: int) -> tuple[_dt.datetime, _dt.datetime]:
 def filter_month(df: DataFrame, year: int, month: int, column: str = "created_at") -> DataFrame:
     """Rows created in one calendar month, as a pushed-down half-open range."""
     lo, hi = month_bounds(year, month)
-    return df.filter((F.col(column) >= F.lit(lo).cast("timestamp_ntz"))
-                     & (F.col(column) < F.lit(hi).cast("timestamp_ntz")))
+    return df.filter((F.col(column) >= K.ntz_literal(lo))
+                     & (F.col(column) < K.ntz_literal(hi)))
 
 
 def filter_since(df: DataFrame, cutoff, column: str = "created_at") -> DataFrame:
     """Rows at or after a cutoff instant (inclusive)."""
-    if isinstance(cutoff, str):
-        cutoff = _dt.datetime.fromisoformat(cutoff)
-    return df.filter(F.col(column) >= F.lit(cutoff).cast("timestamp_ntz"))
+    return df.filter(F.col(column) >= K.ntz_literal(cutoff))
 
 
 def exclude_backups(tenants: DataFrame, pattern: str = "BK") -> DataFrame:
@@ -350,7 +349,6 @@ def update_by_key(target: DataFrame, changes: DataFrame, on: Sequence[str] | str
 
 def normalize_keys(df: DataFrame, column: str = "cufe") -> DataFrame:
     """Adds ``bare_key`` (stored form) and ``prefixed_key`` (``FE`` + stored form)."""
-    from facturaflow.functions import keys as K
     bare = K.bare_key(column)
     return df.withColumn("bare_key", bare).withColumn("prefixed_key", K.prefixed_key(bare))
 
@@ -358,13 +356,11 @@ def normalize_keys(df: DataFrame, column: str = "cufe") -> DataFrame:
 def add_lookup_url(df: DataFrame, base_url: str | None = None, key: str = "bare_key",
                    column: str = "url") -> DataFrame:
     """Adds the portal lookup url of a stored key: base followed by the prefixed key."""
-    from facturaflow.functions import keys as K
     return df.withColumn(column, K.lookup_url(key, base_url or K.LOOKUP_BASE_URL))
 
 
 def add_tenant_label(df: DataFrame, catalog: str = "catalog") -> DataFrame:
     """Adds ``tenant_label``: the catalog name without ``DB_``."""
-    from facturaflow.functions import keys as K
     return df.withColumn("tenant_label", K.tenant_label(catalog))
 
 

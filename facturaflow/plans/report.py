@@ -6,8 +6,6 @@ the invoice table is read once, reduced map-side, and never joined row by row.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -161,14 +159,11 @@ def top_rejecting_companies(invoices: DataFrame, companies: DataFrame, top: int
 
 def queue_aging(invoices: DataFrame, as_of) -> DataFrame:
     """Queued invoices per tenant and age band at ``as_of``."""
-    if isinstance(as_of, str):
-        as_of = _dt.datetime.fromisoformat(as_of)
-    ref = F.lit(as_of).cast("timestamp_ntz")
+    ref = K.ntz_literal(as_of)
     q = (R.filter_state(invoices, codes=[docs.CODE_QUEUED])
          .filter(F.col("created_at") <= ref))
-    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), ref)
-    seconds = micros / F.lit(86_400_000_000)
-    age = F.floor(seconds)
+    # Whole days of the wall-clock difference; ntz subtraction ignores time zones.
+    age = F.extract(F.lit("DAY"), ref - F.col("created_at"))
     band = (F.when(age < 2, F.lit("0-1")).when(age <= 7, F.lit("2-7"))
             .when(age <= 30, F.lit("8-30")).otherwise(F.lit("31+")))
     return (q.withColumn("band", band).groupBy("tenant_id", "band").agg(

@@ -29,11 +29,19 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table path is a folder of files rather than one file, as the file
+    system reports it (works for local, HDFS and object-store paths)."""
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    target = path.rstrip("/")
+    return not (len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]))
+
+
 class Tables:
     """Attribute access to the tables under one folder: ``Tables(spark, root).invoices``."""
 

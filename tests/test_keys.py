@@ -74,3 +74,48 @@ def test_key_flags(spark):
     assert tuple(got[0]) == (False, False, False, False)
     assert got[1].bad_length is True
     assert F is not None
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    from facturaflow.operators import relational as R
+    # 02:30 on 2025-03-09 does not exist in New York; the wall clock must survive anyway.
+    df = spark.createDataFrame([("2025-03-09T02:30:00.7", None, dt.datetime(2025, 3, 9, 2, 30)),
+                                ("2025-06-30T23:59:59.5-05:00", None, dt.datetime(2025, 6, 30))],
+                               "date_issue string, cufe string, created_at timestamp_ntz")
+
+    def run():
+        times = [r.t for r in df.select(K.resolve_issue_time().alias("t")).collect()]
+        month = R.filter_month(df, 2025, 3).count()
+        return times, month
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after == ([dt.datetime(2025, 3, 9, 2, 30, 1), dt.datetime(2025, 7, 1)], 1)
+
+
+def test_queue_age_does_not_depend_on_the_session_zone(spark):
+    from facturaflow.plans import report
+    # Made-up queued invoices straddling the 2026-03-08 clock change in New York.
+    inv = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 7, 12, 0), True, "0260", 1.0),
+         (1, dt.datetime(2026, 3, 7, 23, 30), True, "0260", 2.0)],
+        "tenant_id int, created_at timestamp_ntz, active boolean, response_code string, "
+        "amount double").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+
+    def bands():
+        return sorted((r.band, r.invoices) for r in
+                      report.queue_aging(inv, "2026-03-09 12:00:00").collect())
+
+    before = bands()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = bands()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after == [("0-1", 1), ("2-7", 1)]
