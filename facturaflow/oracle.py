@@ -19,6 +19,7 @@ def all_sql() -> dict[str, str]:
         "match_worklist": reconcile.MATCH_WORKLIST_SQL,
         "recover_protocol": reconcile.RECOVER_PROTOCOL_SQL,
         "reconcile_protocol": reconcile.RECONCILE_PROTOCOL_SQL,
+        "stale_worklist_report": reconcile.STALE_WORKLIST_REPORT_SQL,
         "verify_date_range": verify.VERIFY_DATE_RANGE_SQL,
         "verify_keys": verify.VERIFY_KEYS_SQL,
         "verify_with_fallback": verify.VERIFY_WITH_FALLBACK_SQL,

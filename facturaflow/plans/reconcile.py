@@ -357,3 +357,58 @@ SELECT invoice_id,
        ELSE '' END AS auth_protocol
 FROM invoices
 """
+
+
+STALE_AFTER_DAYS = 30
+STALE_AS_OF = "2026-07-01 00:00:00"
+
+
+def stale_worklist_report(worklist: DataFrame, pages: DataFrame, as_of,
+                          days: int = STALE_AFTER_DAYS,
+                          base_url: str = K.LOOKUP_BASE_URL) -> DataFrame:
+    """Worklist key texts still pending ``days`` or more after they were first listed,
+    with the verdict of their latest lookup page: ``registered``, ``unregistered``,
+    ``failed`` (status not 200) or ``absent`` (never fetched)."""
+    ref = K.ntz_literal(as_of)
+    pending = (pending_worklist(worklist)
+               .groupBy("cufe").agg(F.min("listed_at").alias("first_listed_at"),
+                                    F.count(F.lit(1)).alias("rows"))
+               .withColumn("age_days", F.extract(F.lit("DAY"), ref - F.col("first_listed_at")))
+               .filter((F.col("first_listed_at") <= ref) & (F.col("age_days") >= days)))
+    from facturaflow.operators.verification import attach_page, latest_pages
+    with_url = pending.withColumn("url", K.lookup_url(K.bare_key("cufe"), base_url))
+    joined = attach_page(with_url, latest_pages(pages, with_url.select("url")), "url", "lk")
+    verdict = (F.when(F.col("lk_status").isNull(), F.lit("absent"))
+               .when(F.col("lk_status") != 200, F.lit("failed"))
+               .when(F.col("lk_basic"), F.lit("registered"))
+               .otherwise(F.lit("unregistered")))
+    return joined.select("cufe", "first_listed_at", "rows", F.col("age_days").cast("int"),
+                         verdict.alias("last_verdict"))
+
+
+def stale_worklist_report_query(spark: SparkSession, root: str, as_of: str = STALE_AS_OF,
+                                days: int = STALE_AFTER_DAYS) -> DataFrame:
+    t = Tables(spark, root)
+    return stale_worklist_report(t.worklist, t.portal_pages, as_of, days)
+
+
+STALE_WORKLIST_REPORT_SQL = f"""
+WITH latest AS (
+  SELECT url, status, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC,
+                                 (status = 200) DESC, body DESC NULLS LAST) AS rn
+    FROM portal_pages) WHERE rn = 1),
+p AS (SELECT cufe, min(listed_at) AS first_listed_at, count(*) AS rows FROM worklist
+      WHERE validated = false AND cufe IS NOT NULL GROUP BY cufe),
+s AS (SELECT *, CAST(date_part('day', TIMESTAMP '2026-07-01 00:00:00' - first_listed_at)
+                     AS INTEGER) AS age_days,
+             'https://portal.example.invalid/consultas/FacturasPorCUFE?chFE=FE'
+             || {BARE_SQL.format(c='cufe')} AS url
+      FROM p WHERE first_listed_at <= TIMESTAMP '2026-07-01 00:00:00')
+SELECT s.cufe, s.first_listed_at, s.rows, s.age_days,
+       CASE WHEN l.status IS NULL THEN 'absent' WHEN l.status <> 200 THEN 'failed'
+            WHEN coalesce(strpos(l.body, 'FACTURA') > 0 OR strpos(l.body, 'NOTA') > 0, false)
+              THEN 'registered' ELSE 'unregistered' END AS last_verdict
+FROM s LEFT JOIN latest l ON l.url = s.url
+WHERE s.age_days >= 30
+"""
