@@ -73,7 +73,6 @@ def test_key_flags(spark):
     got = df.select(*[v.alias(k) for k, v in flags.items()]).collect()
     assert tuple(got[0]) == (False, False, False, False)
     assert got[1].bad_length is True
-    assert F is not None
 
 
 def test_results_do_not_depend_on_the_session_zone(spark):
