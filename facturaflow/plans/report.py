@@ -123,34 +123,59 @@ def uncertified_issuers(invoices: DataFrame, certificates: DataFrame) -> DataFra
     """Per company, invoices created when no certificate of the company was valid.
 
     A certificate covers ``t`` when ``valid_from <= t`` and ``valid_to`` is NULL or after
-    ``t``. A company holds only a few certificates, so they are gathered into one array
-    per company and the invoices join it many-to-one: no fan-out of invoice rows, and
-    the hot company's invoices stay spread over their original partitions when the
-    array side is small enough to broadcast.
+    ``t``. This is a range join, written as an equi-join on (company, month): each
+    certificate is listed once per calendar month it spans (open certificates up to the
+    last invoice month), and an invoice is kept by a left anti join when no certificate
+    of its company and month covers its instant. No pairs are emitted, overlapping
+    certificates need no merging, and a company's invoices spread over its months.
     """
-    inv = invoices.select("company_id", "created_at")
-    per_company = certificates.groupBy("company_id").agg(
-        F.collect_list(F.struct("valid_from", "valid_to")).alias("_certs"))
-    joined = inv.join(per_company, "company_id", "left")
-    covered = F.exists(F.coalesce(F.col("_certs"), F.array()),
-                       lambda c: (c["valid_from"] <= F.col("created_at"))
-                       & (c["valid_to"].isNull() | (F.col("created_at") < c["valid_to"])))
-    return (joined.filter(~covered).groupBy("company_id").agg(
+    inv = invoices.select("company_id", "created_at",
+                          F.trunc(F.to_date("created_at"), "month").alias("_month"))
+    last = invoices.agg(F.max("created_at").alias("m")).first()["m"]
+    if last is None:
+        return inv.limit(0).groupBy("company_id").agg(
+            F.count(F.lit(1)).alias("uncovered_invoices"),
+            F.min("created_at").alias("first_uncovered_at"))
+    end = F.coalesce(F.col("valid_to"), K.ntz_literal(last))
+    months = F.sequence(F.trunc(F.to_date("valid_from"), "month"),
+                        F.trunc(F.to_date(end), "month"), F.expr("INTERVAL 1 MONTH"))
+    spans = (certificates.filter(F.col("valid_from").isNotNull())
+             .filter(F.col("valid_from") <= end)
+             .select(F.col("company_id").alias("_cid"), F.col("valid_from").alias("_from"),
+                     F.col("valid_to").alias("_to"), F.explode(months).alias("_cmonth")))
+    covers = ((inv["company_id"] == spans["_cid"]) & (inv["_month"] == spans["_cmonth"])
+              & (spans["_from"] <= inv["created_at"])
+              & (spans["_to"].isNull() | (inv["created_at"] < spans["_to"])))
+    uncovered = inv.join(spans, covers, "left_anti")
+    return uncovered.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("uncovered_invoices"),
-        F.min("created_at").alias("first_uncovered_at")))
+        F.min("created_at").alias("first_uncovered_at"))
 
 
-def top_rejecting_companies(invoices: DataFrame, companies: DataFrame, top: int = 20
-                            ) -> DataFrame:
-    """Top companies by active rejected invoices, per tenant (rank 1..top)."""
+TOP_SALTS = 64
+
+
+def top_rejecting_companies(invoices: DataFrame, companies: DataFrame, top: int = 20,
+                            salts: int = TOP_SALTS) -> DataFrame:
+    """Top companies by active rejected invoices, per tenant (rank 1..top).
+
+    Counts are per (tenant, company). The ranking is two-step so that a tenant with a
+    very large share of the companies is not ranked in one task: the top ``top`` of each
+    (tenant, hash-of-company bucket) first, then the top ``top`` per tenant over at most
+    ``salts * top`` candidates. The global top of a tenant is always among the bucket tops.
+    """
     rejected = (R.filter_state(invoices)
                 .filter(F.col("response_code").isNotNull()
                         & ~F.col("response_code").isin(docs.CODE_PROCESSED, docs.CODE_QUEUED))
                 .groupBy("tenant_id", "company_id").agg(F.count(F.lit(1)).alias("rejected")))
-    # Ranking runs on one row per (tenant, company), not on invoices.
-    w = Window.partitionBy("tenant_id").orderBy(F.col("rejected").desc(), "company_id")
-    ranked = (rejected.withColumn("rank", F.row_number().over(w))
-              .filter(F.col("rank") <= top))
+    order = [F.col("rejected").desc(), F.col("company_id").asc()]
+    salted = rejected.withColumn("_salt", F.pmod(F.xxhash64("company_id"), F.lit(salts)))
+    local = (salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("tenant_id", "_salt").orderBy(*order)))
+        .filter(F.col("_r") <= top))
+    ranked = (local.withColumn("rank", F.row_number().over(
+        Window.partitionBy("tenant_id").orderBy(*order)))
+        .filter(F.col("rank") <= top))
     names = companies.select("company_id", "company").dropDuplicates(["company_id"])
     return (ranked.join(names, "company_id", "left")
             .select("tenant_id", F.col("rank").cast("int"), "company_id", "company",
