@@ -30,6 +30,8 @@ def all_sql() -> dict[str, str]:
         "take_pending_batch": repair.TAKE_PENDING_BATCH_SQL,
         "decode_keys": repair.DECODE_KEYS_SQL,
         "price_load_status": repair.PRICE_LOAD_STATUS_SQL,
+        "resolve_issue_time": repair.RESOLVE_ISSUE_TIME_SQL,
+        "backfill_key_fields": repair.BACKFILL_KEY_FIELDS_SQL,
         "tenant_report": report.TENANT_REPORT_SQL,
         "export_report_html": report.EXPORT_REPORT_HTML_SQL,
         "count_by_outcome": report.COUNT_BY_OUTCOME_SQL,

@@ -151,3 +151,33 @@ SELECT f.log_id, f.file_name, count(p.log_id) AS rows,
 FROM file_log f LEFT JOIN price_log p ON p.log_id = f.log_id
 GROUP BY f.log_id, f.file_name
 """
+
+# Issue time as the jobs resolve it: raw ISO text without its offset, rounded half up to
+# whole seconds; else the key's date at midnight; else the creation time.
+ISSUE_TIME_SQL = """
+coalesce(
+  date_trunc('second', raw_ts)
+    + CASE WHEN epoch_us(raw_ts) % 1000000 >= 500000 THEN INTERVAL 1 SECOND
+           ELSE INTERVAL 0 SECOND END,
+  CASE WHEN regexp_full_match(substr(cufe, 31, 8), '[0-9]{8}')
+       THEN CAST(try_strptime(substr(cufe, 31, 8), '%Y%m%d') AS TIMESTAMP) END,
+  created_at)
+"""
+
+RAW_ISSUE_TIME_SQL = ("try_cast(regexp_replace(trim(date_issue), '([+-][0-9]{2}:[0-9]{2}|Z)$', '')"
+                      " AS TIMESTAMP)")
+
+RESOLVE_ISSUE_TIME_SQL = f"""
+SELECT invoice_id, {ISSUE_TIME_SQL} AS issued_at
+FROM (SELECT *, {RAW_ISSUE_TIME_SQL} AS raw_ts FROM invoices)
+"""
+
+BACKFILL_KEY_FIELDS_SQL = f"""
+SELECT invoice_id, {ISSUE_TIME_SQL} AS issued_at,
+       nullif(ltrim(substr(cufe, 4, 20), '0'), '') AS issuer_ruc,
+       CASE WHEN regexp_full_match(substr(cufe, 54, 1), '[0-9]')
+            THEN CAST(substr(cufe, 54, 1) AS TINYINT) END AS environment,
+       substr(cufe, 52, 2) AS issuing_type
+FROM (SELECT *, {RAW_ISSUE_TIME_SQL} AS raw_ts FROM invoices)
+WHERE {INCOMPLETE_SQL}
+"""
