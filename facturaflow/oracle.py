@@ -6,7 +6,8 @@ compares the results as multisets of rows.
 
 from __future__ import annotations
 
-from facturaflow.plans import reconcile, repair, report, selections, submit, verify
+from facturaflow.plans import copy, reconcile, repair, report, selections, submit, verify
+from facturaflow.streaming import jobs
 
 
 def all_sql() -> dict[str, str]:
@@ -71,4 +72,11 @@ def all_sql() -> dict[str, str]:
         "response_retry_report": submit.RESPONSE_RETRY_REPORT_SQL,
         "resubmit_rejected": submit.RESUBMIT_REJECTED_SQL,
         "extract_errors": submit.EXTRACT_ERRORS_SQL,
+        "copy_product_codes": copy.COPY_PRODUCT_CODES_SQL,
+        "drain_worklist_stream": jobs.DRAIN_WORKLIST_STREAM_SQL,
+        "backfill_stream": jobs.BACKFILL_STREAM_SQL,
+        "stream_dedupe_responses": jobs.STREAM_DEDUPE_RESPONSES_SQL,
+        "stream_submission_outcomes": jobs.STREAM_SUBMISSION_OUTCOMES_SQL,
+        "stream_portal_verdicts": jobs.STREAM_PORTAL_VERDICTS_SQL,
+        "stream_daily_outcomes": jobs.STREAM_DAILY_OUTCOMES_SQL,
     }

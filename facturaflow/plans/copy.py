@@ -35,3 +35,8 @@ def copy_product_codes_query(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_path(spark, "product_codes_copy")
     copy_table(Tables(spark, root).product_codes, target, PRODUCT_CODE_COLUMNS)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COPY_PRODUCT_CODES_SQL = f"SELECT {', '.join(PRODUCT_CODE_COLUMNS)} FROM product_codes"

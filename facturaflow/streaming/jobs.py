@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from facturaflow.functions import documents as docs
 from facturaflow.operators import relational as R
-from facturaflow.plans.reconcile import pending_worklist, reconcile_worklist
-from facturaflow.plans.repair import backfill_key_fields
-from facturaflow.plans.submit import LEDGER_COLUMNS, validate_taxpayers
-from facturaflow.plans.verify import verify_key_file
+from facturaflow.plans.reconcile import (RECONCILE_WORKLIST_SQL, pending_worklist,
+                                         reconcile_worklist)
+from facturaflow.plans.repair import BACKFILL_KEY_FIELDS_SQL, backfill_key_fields
+from facturaflow.plans.submit import (LEDGER_COLUMNS, latest_answers_sql, outcome_sql,
+                                      validate_taxpayers)
+from facturaflow.plans.verify import BASIC_SQL, NOT_FOUND_SQL, verify_key_file
 from facturaflow.session import scratch_path
 from facturaflow.sources.tables import Tables, stream_table
 
@@ -295,3 +297,46 @@ def stream_daily_outcomes_query(spark: SparkSession, root: str,
     stream = stream_table(spark, root, "invoices", max_files_per_trigger)
     return daily_outcomes(spark, stream, scratch_path(spark, "daily_outcomes"),
                           scratch_path(spark, "daily_outcomes_checkpoint"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# A stream's final result equals its batch counterpart over the whole table.
+
+DRAIN_WORKLIST_STREAM_SQL = RECONCILE_WORKLIST_SQL
+
+BACKFILL_STREAM_SQL = BACKFILL_KEY_FIELDS_SQL
+
+STREAM_DEDUPE_RESPONSES_SQL = """
+SELECT request_kind, request_key, response_id, status, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_kind, request_key
+                               ORDER BY received_at DESC NULLS LAST,
+                                        response_id DESC NULLS LAST) AS rn
+  FROM service_responses) WHERE rn = 1
+"""
+
+STREAM_SUBMISSION_OUTCOMES_SQL = f"""
+SELECT outcome, count(*) AS requests
+FROM (SELECT {outcome_sql('body')} AS outcome FROM {latest_answers_sql('submission')})
+GROUP BY outcome
+"""
+
+STREAM_PORTAL_VERDICTS_SQL = f"""
+SELECT day, verdict, count(*) AS urls FROM (
+  SELECT CAST(fetched_at AS DATE) AS day,
+         CASE WHEN status IS NULL OR status <> 200 THEN 'failed'
+              WHEN {BASIC_SQL.format(b='body')} AND NOT {NOT_FOUND_SQL.format(b='body')}
+                THEN 'registered'
+              ELSE 'unregistered' END AS verdict
+  FROM (SELECT *, row_number() OVER (PARTITION BY url
+                                     ORDER BY fetched_at DESC NULLS LAST,
+                                              (status = 200) DESC NULLS LAST,
+                                              body DESC NULLS LAST) AS rn
+        FROM portal_pages) WHERE rn = 1)
+GROUP BY day, verdict
+"""
+
+STREAM_DAILY_OUTCOMES_SQL = """
+SELECT tenant_id, CAST(created_at AS DATE) AS day, response_code, count(*) AS invoices,
+       count(*) FILTER (WHERE active) AS active_invoices
+FROM invoices GROUP BY tenant_id, CAST(created_at AS DATE), response_code
+"""
