@@ -72,6 +72,12 @@ def all_sql() -> dict[str, str]:
         "response_retry_report": submit.RESPONSE_RETRY_REPORT_SQL,
         "resubmit_rejected": submit.RESUBMIT_REJECTED_SQL,
         "extract_errors": submit.EXTRACT_ERRORS_SQL,
+        "serialize_responses": submit.SERIALIZE_RESPONSES_SQL,
+        "select_email_channel": submit.SELECT_EMAIL_CHANNEL_SQL,
+        "explode_taxpayer_results": submit.EXPLODE_TAXPAYER_RESULTS_SQL,
+        "classify_taxpayers": submit.CLASSIFY_TAXPAYERS_SQL,
+        "validate_taxpayers": submit.VALIDATE_TAXPAYERS_SQL,
+        "resume_taxpayer_stream": jobs.RESUME_TAXPAYER_STREAM_SQL,
         "copy_product_codes": copy.COPY_PRODUCT_CODES_SQL,
         "drain_worklist_stream": jobs.DRAIN_WORKLIST_STREAM_SQL,
         "backfill_stream": jobs.BACKFILL_STREAM_SQL,

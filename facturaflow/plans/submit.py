@@ -707,3 +707,72 @@ SELECT request_kind, count(*) AS requests, count(*) FILTER (WHERE answers > 1) A
        max(answers) AS max_answers
 FROM r GROUP BY request_kind
 """
+
+SERIALIZE_RESPONSES_SQL = f"""
+SELECT response_id, {stored_sql('body')} AS stored FROM service_responses
+WHERE request_kind = 'submission' AND body IS NOT NULL AND json_valid(body)
+"""
+
+# The e-mail channels of a payload: the first 'Email' entry alone, else the whole list.
+EMAIL_LIST_SQL = ("list_filter(json_extract(ch, '$[*]'), "
+                  "lambda x: json_extract_string(x, '$.dChannelName') = 'Email')")
+
+SELECT_EMAIL_CHANNEL_SQL = f"""
+SELECT invoice_id,
+       CASE WHEN ch IS NULL THEN NULL
+            WHEN len({EMAIL_LIST_SQL}) > 0
+              THEN '[' || CAST({EMAIL_LIST_SQL}[1] AS VARCHAR) || ']'
+            ELSE CAST(ch AS VARCHAR) END AS channels
+FROM (SELECT invoice_id,
+             CASE WHEN json_valid(payload)
+                   AND json_type(payload, '$.gExtra.gNotification.dChannels') = 'ARRAY'
+                  THEN json_extract(payload, '$.gExtra.gNotification.dChannels') END AS ch
+      FROM invoices)
+"""
+
+
+def taxpayer_results_sql(answers: str, extra: str = "") -> str:
+    """One row per result of the status-200 JSON answers in ``answers``, with the result
+    fields as text and ``extra`` columns of the answer."""
+    fields = ", ".join(f"json_extract_string(g, '$.gResRucDV.{f}') AS {f}"
+                       for f in ("dRuc", "dTipoRuc", "dNomb", "dDV", "iAfilFE", "dTipoRec"))
+    return f"""(SELECT {extra} {fields},
+       json_extract_string(g, '$.gResRucDV.gResProc.dCodRes') AS dCodRes,
+       json_extract_string(g, '$.gResRucDV.gResProc.dMsgRes') AS dMsgRes
+FROM (SELECT *, unnest(json_extract(body, '$.Data[*].xResRucDV.rResRucDV[*]')) AS g
+      FROM (SELECT * FROM {answers} WHERE status = 200 AND json_valid(body))))"""
+
+
+def taxpayer_routes_sql(results: str, extra: str = "") -> str:
+    """Results with their route; not affiliated results have four fields blanked."""
+    def blank(f):
+        return f"CASE WHEN dCodRes = '0723' THEN '' ELSE {f} END AS {f}"
+    return f"""(SELECT {extra}
+       CASE dCodRes WHEN '0724' THEN 'affiliated' WHEN '0723' THEN 'not_affiliated'
+                    ELSE 'pending' END AS route,
+       dRuc, {blank('dTipoRuc')}, {blank('dNomb')}, {blank('dDV')}, iAfilFE,
+       {blank('dTipoRec')}, dCodRes, dMsgRes
+FROM {results})"""
+
+
+EXPLODE_TAXPAYER_RESULTS_SQL = (
+    "SELECT * FROM " + taxpayer_results_sql(
+        "(SELECT * FROM service_responses WHERE request_kind = 'taxpayer')", "response_id,"))
+
+CLASSIFY_TAXPAYERS_SQL = (
+    "SELECT response_id, route, dRuc, dTipoRuc, dNomb, dDV, iAfilFE, dTipoRec, dCodRes FROM "
+    + taxpayer_routes_sql(EXPLODE_TAXPAYER_RESULTS_SQL.replace("SELECT * FROM ", "", 1),
+                          "response_id,"))
+
+
+def taxpayer_ledger_sql(numbers: str) -> str:
+    """Ledger rows of the taxpayer numbers in ``numbers`` (a query of ``ruc``)."""
+    answers = (f"(SELECT a.* FROM {numbers} t "
+               f"JOIN {latest_answers_sql('taxpayer')} a ON a.request_key = t.ruc)")
+    return (f"SELECT dRuc, route, dTipoRuc, dNomb, dDV, iAfilFE, dTipoRec, dCodRes, dMsgRes "
+            f"FROM {taxpayer_routes_sql(taxpayer_results_sql(answers))} "
+            f"WHERE route <> 'pending'")
+
+
+VALIDATE_TAXPAYERS_SQL = taxpayer_ledger_sql(
+    "(SELECT ruc FROM companies WHERE ruc IS NOT NULL)")

@@ -32,7 +32,7 @@ from facturaflow.plans.reconcile import (RECONCILE_WORKLIST_SQL, pending_worklis
                                          reconcile_worklist)
 from facturaflow.plans.repair import BACKFILL_KEY_FIELDS_SQL, backfill_key_fields
 from facturaflow.plans.submit import (LEDGER_COLUMNS, latest_answers_sql, outcome_sql,
-                                      validate_taxpayers)
+                                      taxpayer_ledger_sql, validate_taxpayers)
 from facturaflow.plans.verify import BASIC_SQL, NOT_FOUND_SQL, verify_key_file
 from facturaflow.session import scratch_path
 from facturaflow.sources.tables import Tables, stream_table
@@ -340,3 +340,7 @@ SELECT tenant_id, CAST(created_at AS DATE) AS day, response_code, count(*) AS in
        count(*) FILTER (WHERE active) AS active_invoices
 FROM invoices GROUP BY tenant_id, CAST(created_at AS DATE), response_code
 """
+
+# Each number is validated once, however often it arrives.
+RESUME_TAXPAYER_STREAM_SQL = taxpayer_ledger_sql(
+    "(SELECT DISTINCT ruc FROM companies WHERE ruc IS NOT NULL)")
