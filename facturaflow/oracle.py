@@ -78,6 +78,11 @@ def all_sql() -> dict[str, str]:
         "classify_taxpayers": submit.CLASSIFY_TAXPAYERS_SQL,
         "validate_taxpayers": submit.VALIDATE_TAXPAYERS_SQL,
         "resume_taxpayer_stream": jobs.RESUME_TAXPAYER_STREAM_SQL,
+        "request_receipts": submit.REQUEST_RECEIPTS_SQL,
+        "resend_emails": submit.RESEND_EMAILS_SQL,
+        "build_requests": submit.BUILD_REQUESTS_SQL,
+        "pack_taxpayer_batches": submit.PACK_TAXPAYER_BATCHES_SQL,
+        "protocol_conflicts": report.PROTOCOL_CONFLICTS_SQL,
         "copy_product_codes": copy.COPY_PRODUCT_CODES_SQL,
         "drain_worklist_stream": jobs.DRAIN_WORKLIST_STREAM_SQL,
         "backfill_stream": jobs.BACKFILL_STREAM_SQL,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from facturaflow.functions import documents as docs
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
+from facturaflow.plans.reconcile import XML_PROTOCOL_SQL
 from facturaflow.sources import html
 from facturaflow.sources.tables import Tables
 
@@ -435,3 +436,15 @@ SELECT row_number() OVER (ORDER BY tenant NULLS FIRST, tenant_id NULLS FIRST,
        || '</td></tr>' AS html
 FROM r
 """
+
+PROTOCOL_CONFLICTS_SQL = f"""
+SELECT invoice_id, stored, xml, json FROM (
+  SELECT invoice_id,
+         nullif(auth_protocol, '') AS stored,
+         nullif({XML_PROTOCOL_SQL.format(c='pac_response')}, '') AS xml,
+         nullif(CASE WHEN json_valid(response) THEN json_extract_string(
+                  response, '$.xProtFe[0].rProtFe.gInfProt.dProtAut') END, '') AS json
+  FROM invoices)
+WHERE len(list_filter([stored, xml, json], lambda v: v IS NOT NULL)) >= 2
+  AND len(list_distinct(list_filter([stored, xml, json], lambda v: v IS NOT NULL))) > 1
+"""

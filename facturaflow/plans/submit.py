@@ -713,24 +713,36 @@ SELECT response_id, {stored_sql('body')} AS stored FROM service_responses
 WHERE request_kind = 'submission' AND body IS NOT NULL AND json_valid(body)
 """
 
-# The e-mail channels of a payload: the first 'Email' entry alone, else the whole list.
-EMAIL_LIST_SQL = ("list_filter(json_extract(ch, '$[*]'), "
-                  "lambda x: json_extract_string(x, '$.dChannelName') = 'Email')")
+def email_channels_sql(p: str) -> str:
+    """Channels of the payload ``p``: the first 'Email' entry alone, else the whole list."""
+    ch = (f"(CASE WHEN json_valid({p}) AND json_type({p}, '$.gExtra.gNotification.dChannels')"
+          f" = 'ARRAY' THEN json_extract({p}, '$.gExtra.gNotification.dChannels') END)")
+    emails = (f"list_filter(json_extract({ch}, '$[*]'), "
+              f"lambda x: json_extract_string(x, '$.dChannelName') = 'Email')")
+    return (f"CASE WHEN {ch} IS NULL THEN NULL "
+            f"WHEN len({emails}) > 0 THEN '[' || CAST({emails}[1] AS VARCHAR) || ']' "
+            f"ELSE CAST({ch} AS VARCHAR) END")
+
+
+def company_code_sql(p: str) -> str:
+    return f"CASE WHEN json_valid({p}) THEN json_extract_string({p}, '$.gExtra.gCompanyCode') END"
+
+
+def email_request_sql(invoice_id: str, company_code: str, channels: str) -> str:
+    """E-mail resend body with all four attachments requested."""
+    return f"""json_object('data', json_object(
+  'ElectronicInvoiceId', {invoice_id},
+  'gExtra', json_object('gCompanyCode', {company_code},
+    'gNotification', json_object(
+      'dAttachments', json_object('dResponseAuthXML', true, 'dResponseXML', true,
+                                  'dCFe', true, 'dCAFE', true),
+      'dChannels', json({channels})))))"""
+
 
 SELECT_EMAIL_CHANNEL_SQL = f"""
-SELECT invoice_id,
-       CASE WHEN ch IS NULL THEN NULL
-            WHEN len({EMAIL_LIST_SQL}) > 0
-              THEN '[' || CAST({EMAIL_LIST_SQL}[1] AS VARCHAR) || ']'
-            ELSE CAST(ch AS VARCHAR) END AS channels
-FROM (SELECT invoice_id,
-             CASE WHEN json_valid(payload)
-                   AND json_type(payload, '$.gExtra.gNotification.dChannels') = 'ARRAY'
-                  THEN json_extract(payload, '$.gExtra.gNotification.dChannels') END AS ch
-      FROM invoices)
+SELECT invoice_id, {email_channels_sql('payload')} AS channels FROM invoices
 """
 
-
 def taxpayer_results_sql(answers: str, extra: str = "") -> str:
     """One row per result of the status-200 JSON answers in ``answers``, with the result
     fields as text and ``extra`` columns of the answer."""
@@ -776,3 +788,64 @@ def taxpayer_ledger_sql(numbers: str) -> str:
 
 VALIDATE_TAXPAYERS_SQL = taxpayer_ledger_sql(
     "(SELECT ruc FROM companies WHERE ruc IS NOT NULL)")
+
+ACKNOWLEDGED_SQL = ("CASE WHEN a.response_id IS NOT NULL THEN coalesce(a.status = 200, false) "
+                    "END AS acknowledged")
+
+REQUEST_RECEIPTS_SQL = f"""
+WITH r AS (SELECT i.invoice_id, c.company_code, i.cufe
+           FROM invoices i JOIN companies c ON c.company_id = i.company_id
+           WHERE i.active AND i.response_code = '0920' AND i.receipt IS NULL
+             AND i.notification IS NULL AND i.cufe IS NOT NULL),
+a AS {latest_answers_sql('receipt')}
+SELECT r.invoice_id, r.company_code,
+       json_object('gCompanyCode', r.company_code, 'dCufe', 'FE' || r.cufe) AS request,
+       {ACKNOWLEDGED_SQL}
+FROM r LEFT JOIN a ON a.request_key = 'FE' || r.cufe
+"""
+
+RESEND_EMAILS_SQL = f"""
+WITH k AS (SELECT DISTINCT regexp_replace(regexp_replace(regexp_replace(cufe, '\\s+', '', 'g'),
+                             '^Cufe', ''), '^FE', '') AS cufe
+           FROM worklist WHERE cufe IS NOT NULL),
+r AS (SELECT invoice_id, cufe, {company_code_sql('payload')} AS company_code,
+             {email_channels_sql('payload')} AS channels
+      FROM invoices WHERE active AND response_code = '0920' AND cufe IN (SELECT cufe FROM k)),
+a AS {latest_answers_sql('email')}
+SELECT r.invoice_id, r.company_code, r.channels,
+       {email_request_sql('r.invoice_id', 'r.company_code', 'r.channels')} AS request,
+       {ACKNOWLEDGED_SQL}
+FROM r LEFT JOIN a ON a.request_key = r.cufe
+"""
+
+BUILD_REQUESTS_SQL = f"""
+SELECT 'receipt' AS kind, i.invoice_id AS source_id,
+       json_object('gCompanyCode', c.company_code, 'dCufe', 'FE' || i.cufe)::VARCHAR AS body
+FROM invoices i JOIN companies c ON c.company_id = i.company_id
+WHERE i.active AND i.response_code = '0920'
+UNION ALL
+SELECT 'queue', invoice_id, json_object('Cufe', cufe, 'TenatId', tenant_id)::VARCHAR
+FROM invoices WHERE active AND queue_state = 3
+UNION ALL
+SELECT 'email', invoice_id,
+       {email_request_sql('invoice_id', company_code_sql('payload'),
+                          email_channels_sql('payload'))}::VARCHAR
+FROM invoices WHERE active AND response_code = '0920'
+UNION ALL
+SELECT 'key_check', CAST(key_id AS VARCHAR), json_object('apiKey', api_key)::VARCHAR
+FROM api_keys WHERE active
+UNION ALL
+SELECT 'stored', invoice_id, payload FROM invoices WHERE active AND response_code = '0141'
+"""
+
+PACK_TAXPAYER_BATCHES_SQL = """
+SELECT batch, count(*) AS rows,
+       json_object('gCompanyCode', '0001', 'xRucDV', json_object('rRucDV', json_object(
+         'gRucDV', to_json(list(json_object('dRuc', ruc, 'dTipoRuc', ruc_type)
+                                ORDER BY pos))))) AS body
+FROM (SELECT ruc, ruc_type, pos, pos // 1 AS batch
+      FROM (SELECT ruc, ruc_type,
+                   row_number() OVER (ORDER BY ruc ASC NULLS FIRST, company_id) - 1 AS pos
+            FROM companies))
+GROUP BY batch
+"""
