@@ -14,6 +14,12 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (one row per key: urls, requests, worklist keys) grows with the
+    # data; RocksDB keeps it on local disk instead of the executor heap, and
+    # changelog checkpointing uploads only the changed keys per micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # POSTs are not idempotent: never run two copies of one task.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",
