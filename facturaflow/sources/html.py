@@ -33,11 +33,22 @@ def html_lines(df: DataFrame, columns: Sequence[str], headers: Sequence[str],
     return head.unionByName(body)
 
 
-def export_html(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the lines, in order, as one text file wrapped in a ``<table>``."""
+def export_html(lines: DataFrame, path: str, mode: str = "overwrite",
+                single_file: bool = True) -> None:
+    """Write the lines, in order, as a document wrapped in a ``<table>``.
+
+    The sort is range-partitioned on ``line`` either way. With ``single_file`` the
+    sorted ranges are streamed, in order, into one text file by one writer; this suits
+    a report, whose rows are already aggregated. Otherwise every range is written by
+    its own task as one part file, and the part files taken in name order form the
+    document, so the write scales with the number of rows.
+    """
     spark = lines.sparkSession
     wrapped = (lines.select("line", "html")
                .unionByName(spark.createDataFrame(
                    [(-1, "<html><body><table>"), (1 << 62, "</table></body></html>")],
                    "line bigint, html string")))
-    wrapped.orderBy("line").coalesce(1).select("html").write.mode(mode).text(path)
+    ordered = wrapped.orderBy("line")
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.select("html").write.mode(mode).text(path)

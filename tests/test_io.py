@@ -93,6 +93,30 @@ def test_html_export(spark, tmp_path):
     assert text.splitlines()[1].startswith("<tr><th>") and text.rstrip().endswith("</html>")
 
 
+def test_export_html_parts_concatenate_to_the_single_file(spark, tmp_path):
+    rows = [(f"T{i % 7}", f"C{i:04d}", i, None if i % 5 == 0 else "ok & <b>", "0920")
+            for i in range(500)]
+    df = spark.createDataFrame(rows, "tenant string, company string, invoice_count long, "
+                                     "resolution string, response_code string")
+    lines = html.html_lines(df, ["tenant", "company", "invoice_count", "resolution",
+                                 "response_code"], ["T", "C", "N", "R", "Code"],
+                            ["tenant", "company"])
+    html.export_html(lines, str(tmp_path / "one"))
+    # Small input: keep adaptive execution from merging the ranges into one task.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        html.export_html(lines.repartition(5), str(tmp_path / "parts"), single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    one = open(glob.glob(str(tmp_path / "one" / "*.txt"))[0], encoding="utf-8").read()
+    parts = sorted(glob.glob(str(tmp_path / "parts" / "part-*.txt")))
+    assert len(parts) > 1
+    joined = "".join(open(p, encoding="utf-8").read() for p in parts)
+    assert joined == one and len(one.splitlines()) == 503
+
+
 def test_copy_table_appends_everything(spark, data_dir, tmp_path):
     src = Tables(spark, os.path.join(data_dir, "odd")).product_codes
     target = str(tmp_path / "copy")
