@@ -229,6 +229,13 @@ def first_per_key(df: DataFrame, key: Sequence[str] | str, order_by: Sequence[st
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 
+def first_valid(df: DataFrame, group: Sequence[str] | str, valid: Column,
+                order_by: Sequence[str | Column]) -> DataFrame:
+    """Per group, the first row by ``order_by`` among rows where ``valid`` is true; groups
+    without a valid row are absent. A NULL ``valid`` counts as not valid."""
+    return first_per_key(df.filter(F.coalesce(valid, F.lit(False))), group, order_by)
+
+
 def dedupe_by_key(df: DataFrame, key: str, order_by: Sequence[str | Column]) -> DataFrame:
     """Keep the first whole row per key."""
     return first_per_key(df, key, order_by)

@@ -306,11 +306,10 @@ def first_valid_key(api_keys: DataFrame, responses: DataFrame,
         keys = keys.join(tenants.select("tenant_id"), "tenant_id", "left_semi")
     checked = _answer_for(keys.select("tenant_id", "key_id"), responses, "key_check",
                           F.col("key_id").cast("string"))
-    accepted = checked.filter(F.col("answer_id").isNotNull()
-                              & docs.ack_ok(F.lit("key_check"), "answer_status",
-                                            "answer_body"))
-    return R.first_per_key(accepted.select("tenant_id", "key_id", "answer_body"),
-                           "tenant_id", ["key_id"])
+    accepted = (F.col("answer_id").isNotNull()
+                & docs.ack_ok(F.lit("key_check"), "answer_status", "answer_body"))
+    return R.first_valid(checked, "tenant_id", accepted, ["key_id"]).select(
+        "tenant_id", "key_id", "answer_body")
 
 
 def resolve_tenant_sources(tenants: DataFrame, api_keys: DataFrame, responses: DataFrame

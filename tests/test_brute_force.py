@@ -1,5 +1,5 @@
-"""Queries without reference SQL, checked against plain-Python versions of their rules
-over whole tables, and key rules checked on generated text."""
+"""Queries and operators checked against plain-Python versions of their rules: over
+whole tables, on generated key text, and on small hand-built rows."""
 
 import datetime as dt
 import os
@@ -8,8 +8,10 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from facturaflow.functions import keys as K
+from facturaflow.operators import relational as R
 from facturaflow.plans import repair
 from facturaflow.sources.tables import Tables
 
@@ -113,3 +115,17 @@ def test_key_decoding_matches_python(spark, keys):
                     K.key_environment("k").alias("e")).collect()
     assert [(r.r, r.d, r.e) for r in got] == [(ruc(k), key_date(k), environment(k))
                                               for k in keys]
+
+
+def test_first_valid_picks_lowest_valid_row_per_group(spark):
+    rows = [(1, 5, True), (1, 3, False), (1, 4, None), (1, 7, True),
+            (2, 9, False), (None, 2, True), (None, 1, True), (3, 6, True), (3, 6, True)]
+    df = spark.createDataFrame(rows, "g int, k int, ok boolean")
+    got = sorted((tuple(r) for r in R.first_valid(df, "g", F.col("ok"), ["k"]).collect()),
+                 key=lambda t: (t[0] is not None, t[0] or 0))
+    want = {}
+    for g, k, ok in rows:
+        if ok and (g not in want or k < want[g][1]):
+            want[g] = (g, k, ok)
+    assert got == sorted(want.values(), key=lambda t: (t[0] is not None, t[0] or 0))
+    assert 2 not in {r[0] for r in got}
