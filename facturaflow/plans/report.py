@@ -183,6 +183,39 @@ def top_rejecting_companies(invoices: DataFrame, companies: DataFrame, top: int
                     "rejected"))
 
 
+def certificate_expiry_report(certificates: DataFrame, invoices: DataFrame, as_of,
+                              window_days: int = 30, horizon_days: int = 30) -> DataFrame:
+    """Certificate standing at ``as_of`` of every company that invoiced in the
+    ``window_days`` before it.
+
+    A certificate is valid at ``as_of`` when ``valid_from <= as_of`` and ``valid_to`` is
+    NULL (open) or later. ``status`` is ``none`` without a valid certificate, ``expiring``
+    when every valid one ends within ``horizon_days`` after ``as_of``, else ``ok``;
+    ``valid_until`` is the latest end among them (NULL when one is open or none is
+    valid). Both sides are aggregated per company before the join, so a company with a
+    large share of the invoices is reduced map-side and the join is one row to one.
+    """
+    ref = K.ntz_literal(as_of)
+    since = ref - F.expr(f"INTERVAL {int(window_days)} DAYS")
+    horizon = ref + F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    recent = (invoices.filter((F.col("created_at") >= since) & (F.col("created_at") < ref)
+                              & F.col("company_id").isNotNull())
+              .groupBy("company_id").agg(F.count(F.lit(1)).alias("recent_invoices")))
+    valid = (certificates.filter((F.col("valid_from") <= ref)
+                                 & (F.col("valid_to").isNull() | (F.col("valid_to") > ref)))
+             .groupBy("company_id").agg(
+                 (F.count_if(F.col("valid_to").isNull()) > 0).alias("_open"),
+                 F.max("valid_to").alias("_until")))
+    j = recent.join(valid, "company_id", "left")
+    status = (F.when(F.col("_open").isNull(), F.lit("none"))
+              .when(F.col("_open"), F.lit("ok"))
+              .when(F.col("_until") <= horizon, F.lit("expiring"))
+              .otherwise(F.lit("ok")))
+    return j.select("company_id", "recent_invoices",
+                    F.when(~F.col("_open"), F.col("_until")).alias("valid_until"),
+                    status.alias("status"))
+
+
 def queue_aging(invoices: DataFrame, as_of) -> DataFrame:
     """Queued invoices per tenant and age band at ``as_of``."""
     ref = K.ntz_literal(as_of)
@@ -286,6 +319,15 @@ def top_rejecting_companies_query(spark: SparkSession, root: str) -> DataFrame:
     return top_rejecting_companies(t.invoices, t.companies)
 
 
+CERTIFICATE_AS_OF = "2026-06-01 00:00:00"
+
+
+def certificate_expiry_report_query(spark: SparkSession, root: str,
+                                    as_of: str = CERTIFICATE_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return certificate_expiry_report(t.certificates, t.invoices, as_of)
+
+
 def queue_aging_query(spark: SparkSession, root: str, as_of: str = AGING_AS_OF) -> DataFrame:
     return queue_aging(Tables(spark, root).invoices, as_of)
 
@@ -448,3 +490,22 @@ SELECT invoice_id, stored, xml, json FROM (
 WHERE len(list_filter([stored, xml, json], lambda v: v IS NOT NULL)) >= 2
   AND len(list_distinct(list_filter([stored, xml, json], lambda v: v IS NOT NULL))) > 1
 """
+
+CERTIFICATE_EXPIRY_REPORT_SQL = """
+WITH r AS (SELECT company_id, count(*) AS recent_invoices FROM invoices
+           WHERE created_at >= TIMESTAMP '2026-05-02' AND created_at < TIMESTAMP '2026-06-01'
+             AND company_id IS NOT NULL
+           GROUP BY company_id),
+c AS (SELECT company_id, bool_or(valid_to IS NULL) AS open, max(valid_to) AS until
+      FROM certificates
+      WHERE valid_from <= TIMESTAMP '2026-06-01'
+        AND (valid_to IS NULL OR valid_to > TIMESTAMP '2026-06-01')
+      GROUP BY company_id)
+SELECT r.company_id, r.recent_invoices,
+       CASE WHEN NOT c.open THEN c.until END AS valid_until,
+       CASE WHEN c.company_id IS NULL THEN 'none'
+            WHEN c.open THEN 'ok'
+            WHEN c.until <= TIMESTAMP '2026-07-01' THEN 'expiring'
+            ELSE 'ok' END AS status
+FROM r LEFT JOIN c ON c.company_id = r.company_id
+"""
