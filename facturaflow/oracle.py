@@ -21,6 +21,7 @@ def all_sql() -> dict[str, str]:
         "recover_protocol": reconcile.RECOVER_PROTOCOL_SQL,
         "reconcile_protocol": reconcile.RECONCILE_PROTOCOL_SQL,
         "stale_worklist_report": reconcile.STALE_WORKLIST_REPORT_SQL,
+        "worklist_backlog_by_tenant": reconcile.WORKLIST_BACKLOG_BY_TENANT_SQL,
         "verify_date_range": verify.VERIFY_DATE_RANGE_SQL,
         "verify_keys": verify.VERIFY_KEYS_SQL,
         "verify_with_fallback": verify.VERIFY_WITH_FALLBACK_SQL,

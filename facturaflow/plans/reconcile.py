@@ -386,6 +386,36 @@ def stale_worklist_report(worklist: DataFrame, pages: DataFrame, as_of,
                          verdict.alias("last_verdict"))
 
 
+def worklist_backlog_by_tenant(worklist: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Pending worklist rows per tenant of the invoice their key matches.
+
+    A key text belongs to the tenant of its matching invoice (the greatest invoice_id
+    among those holding its bare key, as reconciliation picks it); keys matching no
+    invoice form the NULL tenant. Per tenant: pending rows, distinct key texts,
+    distinct stored keys and the oldest listing time. The worklist is reduced to one
+    row per stored key before the join, so the join and the final grouping see keys,
+    not rows, and a tenant with most of the backlog is summed map-side.
+    """
+    per_key = (pending_worklist(worklist)
+               .withColumn("bare_key", K.bare_key("cufe"))
+               .groupBy("bare_key").agg(F.count(F.lit(1)).alias("_rows"),
+                                        F.count_distinct("cufe").alias("_texts"),
+                                        F.min("listed_at").alias("_first")))
+    best = (best_invoice_per_key(invoices, per_key, columns=("invoice_id", "tenant_id"))
+            .withColumnRenamed("cufe", "bare_key"))
+    return (per_key.join(best, "bare_key", "left")
+            .groupBy("tenant_id").agg(
+                F.sum("_rows").alias("pending_rows"),
+                F.sum("_texts").alias("pending_keys"),
+                F.count(F.lit(1)).alias("stored_keys"),
+                F.min("_first").alias("oldest_listed_at")))
+
+
+def worklist_backlog_by_tenant_query(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return worklist_backlog_by_tenant(t.worklist, t.invoices)
+
+
 def stale_worklist_report_query(spark: SparkSession, root: str, as_of: str = STALE_AS_OF,
                                 days: int = STALE_AFTER_DAYS) -> DataFrame:
     t = Tables(spark, root)
@@ -412,3 +442,17 @@ SELECT s.cufe, s.first_listed_at, s.rows, s.age_days,
 FROM s LEFT JOIN latest l ON l.url = s.url
 WHERE s.age_days >= 30
 """
+
+WORKLIST_BACKLOG_BY_TENANT_SQL = f"""
+WITH k AS (SELECT {BARE_SQL.format(c='cufe')} AS bare_key, count(*) AS n,
+                  count(DISTINCT cufe) AS texts, min(listed_at) AS first_listed
+           FROM worklist WHERE validated = false AND cufe IS NOT NULL GROUP BY 1),
+b AS (SELECT cufe, tenant_id FROM (
+        SELECT cufe, tenant_id,
+               row_number() OVER (PARTITION BY cufe ORDER BY invoice_id DESC NULLS LAST) AS rn
+        FROM invoices WHERE cufe IS NOT NULL) WHERE rn = 1)
+SELECT b.tenant_id, sum(k.n) AS pending_rows, sum(k.texts) AS pending_keys,
+       count(*) AS stored_keys, min(k.first_listed) AS oldest_listed_at
+FROM k LEFT JOIN b ON b.cufe = k.bare_key
+GROUP BY b.tenant_id
+"""
