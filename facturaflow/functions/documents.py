@@ -110,12 +110,15 @@ def recover_protocol(stored: str | Column = "auth_protocol",
 
 def reconcile_protocol(code: str | Column, registered: str | Column,
                        stored: str | Column = "auth_protocol",
-                       xml: str | Column = "pac_response") -> Column:
+                       xml: str | Column = "pac_response",
+                       xml_value: str | Column | None = None) -> Column:
     """Protocol written back for a matched key: the stored one for processed invoices
-    (NULL as ''), else the XML one when registered, else ''."""
+    (NULL as ''), else the XML one when registered, else ''. ``xml_value`` is the
+    protocol already read from the XML, when it was extracted earlier."""
+    from_xml = xml_protocol(xml) if xml_value is None else _col(xml_value)
     return (F.when(_col(code) == CODE_PROCESSED, F.coalesce(_col(stored), F.lit("")))
             .when(F.coalesce(_col(registered), F.lit(False)),
-                  F.coalesce(xml_protocol(xml), F.lit("")))
+                  F.coalesce(from_xml, F.lit("")))
             .otherwise(F.lit("")))
 
 

@@ -46,7 +46,7 @@ def match_worklist(worklist: DataFrame, invoices: DataFrame) -> DataFrame:
 def best_invoice_per_key(invoices: DataFrame, keys: DataFrame, key: str = "bare_key",
                          columns: tuple[str, ...] = ("invoice_id", "qr_url", "response_code",
                                                      "resolution", "amount", "auth_protocol",
-                                                     "pac_response")) -> DataFrame:
+                                                     "xml_protocol")) -> DataFrame:
     """For each listed stored key, the matching invoice with the greatest invoice_id.
 
     Invoices are first semi-joined to the listed keys, then reduced per key with a
@@ -66,13 +66,17 @@ def reconcile_worklist(worklist: DataFrame, invoices: DataFrame, pages: DataFram
     amount and a protocol (stored for processed invoices, XML when registered, else '');
     misses keep the worklist's values. Keys whose needed page failed are left out, so
     they stay pending for the next run.
+
+    The protocol is read from the certifier XML as invoices are scanned, so only that
+    short text, not the document, takes part in the shuffles and the checkpoint.
     """
     pending = (pending_worklist(worklist)
                .groupBy("cufe")
                .agg(*[F.max(c).alias(f"_wl_{c}") for c in
                       ("resolution", "response_code", "auth_protocol", "amount")])
                .withColumn("bare_key", K.bare_key("cufe")))
-    best = best_invoice_per_key(invoices, pending).withColumnRenamed("cufe", "bare_key")
+    inv = invoices.withColumn("xml_protocol", docs.xml_protocol("pac_response"))
+    best = best_invoice_per_key(inv, pending).withColumnRenamed("cufe", "bare_key")
     matched = pending.join(best, "bare_key", "left")
     verdict = verify_with_fallback(matched, pages, key="bare_key", qr="qr_url",
                                    base_url=base_url, materialize=True
@@ -87,7 +91,8 @@ def reconcile_worklist(worklist: DataFrame, invoices: DataFrame, pages: DataFram
         .alias("resolution"),
         F.when(hit, F.coalesce("response_code", F.lit("")))
         .otherwise(F.col("_wl_response_code")).alias("response_code"),
-        F.when(hit, docs.reconcile_protocol("response_code", "registered"))
+        F.when(hit, docs.reconcile_protocol("response_code", "registered",
+                                            xml_value="xml_protocol"))
         .otherwise(F.col("_wl_auth_protocol")).alias("auth_protocol"),
         F.when(hit, F.col("amount")).otherwise(F.col("_wl_amount")).alias("amount"))
 
@@ -150,17 +155,18 @@ def promote_queued(invoices: DataFrame, pages: DataFrame,
     The QR page is judged with the extended markers and the lookup page with the basic
     ones. The protocol comes from the first non-empty source (stored, XML, JSON).
     Returns ``(changes, without_protocol)``: registered candidates that get no protocol
-    are not promoted and are reported with the reason.
+    are not promoted and are reported with the reason. Protocol and source are read as
+    the candidates are selected, so the XML and JSON documents stay out of the page
+    joins.
     """
+    protocol, source = docs.recover_protocol()
     cand = (R.filter_state(invoices, codes=[docs.CODE_QUEUED])
             .filter(F.col("cufe").isNotNull())
-            .select("invoice_id", "cufe", "qr_url", "auth_protocol", "pac_response",
-                    "response"))
+            .select("invoice_id", "cufe", "qr_url", protocol.alias("_protocol"),
+                    source.alias("_source")))
     verdict = verify_with_fallback(cand, pages, qr_profile="extended",
                                    lookup_profile="basic", base_url=base_url)
-    protocol, source = docs.recover_protocol()
-    registered = (verdict.filter(F.col("registered") == F.lit(True))
-                  .withColumn("_protocol", protocol).withColumn("_source", source))
+    registered = verdict.filter(F.col("registered") == F.lit(True))
     changes = registered.filter(F.col("_protocol").isNotNull()).select(
         "invoice_id",
         F.lit(docs.CODE_PROCESSED).alias("response_code"),
