@@ -44,6 +44,7 @@ def all_sql() -> dict[str, str]:
         "uncertified_issuers": report.UNCERTIFIED_ISSUERS_SQL,
         "top_rejecting_companies": report.TOP_REJECTING_COMPANIES_SQL,
         "queue_aging": report.QUEUE_AGING_SQL,
+        "receipt_backlog_aging": report.RECEIPT_BACKLOG_AGING_SQL,
         "certificate_expiry_report": report.CERTIFICATE_EXPIRY_REPORT_SQL,
         "amount_payload_mismatch": report.AMOUNT_PAYLOAD_MISMATCH_SQL,
         "filter_state": selections.FILTER_STATE_SQL,

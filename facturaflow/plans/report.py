@@ -216,11 +216,11 @@ def certificate_expiry_report(certificates: DataFrame, invoices: DataFrame, as_o
                     status.alias("status"))
 
 
-def queue_aging(invoices: DataFrame, as_of) -> DataFrame:
-    """Queued invoices per tenant and age band at ``as_of``."""
+def aging_by_tenant(invoices: DataFrame, as_of) -> DataFrame:
+    """Invoices created at or before ``as_of`` per tenant and age band (0-1, 2-7, 8-30,
+    31+ whole days), with their count and total amount."""
     ref = K.ntz_literal(as_of)
-    q = (R.filter_state(invoices, codes=[docs.CODE_QUEUED])
-         .filter(F.col("created_at") <= ref))
+    q = invoices.filter(F.col("created_at") <= ref)
     # Whole days of the wall-clock difference; ntz subtraction ignores time zones.
     age = F.extract(F.lit("DAY"), ref - F.col("created_at"))
     band = (F.when(age < 2, F.lit("0-1")).when(age <= 7, F.lit("2-7"))
@@ -230,6 +230,18 @@ def queue_aging(invoices: DataFrame, as_of) -> DataFrame:
         F.sum("amount").cast("decimal(28,2)").alias("amount")))
 
 
+def queue_aging(invoices: DataFrame, as_of) -> DataFrame:
+    """Queued invoices per tenant and age band at ``as_of``."""
+    return aging_by_tenant(R.filter_state(invoices, codes=[docs.CODE_QUEUED]), as_of)
+
+
+def receipt_backlog_aging(invoices: DataFrame, as_of) -> DataFrame:
+    """Active processed invoices still lacking both receipt and notification, per tenant
+    and age band at ``as_of``: the work waiting for the receipt requests, by how long it
+    has waited."""
+    return aging_by_tenant(R.filter_missing_receipt(invoices), as_of)
+
+
 def amount_payload_mismatch(invoices: DataFrame) -> DataFrame:
     """Invoices whose stored amount differs from the payload's total."""
     out = invoices.select("invoice_id", "amount",
@@ -328,6 +340,11 @@ def certificate_expiry_report_query(spark: SparkSession, root: str,
     return certificate_expiry_report(t.certificates, t.invoices, as_of)
 
 
+def receipt_backlog_aging_query(spark: SparkSession, root: str, as_of: str = AGING_AS_OF
+                                ) -> DataFrame:
+    return receipt_backlog_aging(Tables(spark, root).invoices, as_of)
+
+
 def queue_aging_query(spark: SparkSession, root: str, as_of: str = AGING_AS_OF) -> DataFrame:
     return queue_aging(Tables(spark, root).invoices, as_of)
 
@@ -425,11 +442,13 @@ SELECT k.tenant_id, k.rank, k.company_id, c.company, k.rejected
 FROM k LEFT JOIN companies c ON c.company_id = k.company_id WHERE k.rank <= 20
 """
 
-QUEUE_AGING_SQL = """
+def aging_sql(selection: str) -> str:
+    """Rows of ``invoices`` matching ``selection`` per tenant and age band on 2026-07-01."""
+    return f"""
 WITH q AS (SELECT tenant_id, amount,
              floor((epoch_us(TIMESTAMP '2026-07-01 00:00:00') - epoch_us(created_at))
                    / 86400000000.0) AS age
-           FROM invoices WHERE active AND response_code = '0260'
+           FROM invoices WHERE {selection}
              AND created_at <= TIMESTAMP '2026-07-01 00:00:00')
 SELECT tenant_id,
        CASE WHEN age < 2 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30'
@@ -438,6 +457,12 @@ SELECT tenant_id,
 FROM q GROUP BY ALL
 """
 
+
+QUEUE_AGING_SQL = aging_sql("active AND response_code = '0260'")
+
+RECEIPT_BACKLOG_AGING_SQL = aging_sql(
+    "active AND response_code = '0920' AND receipt IS NULL AND notification IS NULL")
+
 AMOUNT_PAYLOAD_MISMATCH_SQL = """
 SELECT * FROM (
   SELECT invoice_id, amount,
