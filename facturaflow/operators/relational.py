@@ -32,16 +32,22 @@ def _cols(cs: Iterable[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` if it has at most ``max_rows`` rows, else ``df`` as is.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
 
     The check takes at most ``max_rows + 1`` one-column rows, scanning partitions a few
     at a time and stopping as soon as it has them, so it stays cheap on a big table.
+    """
+    return len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint for ``df`` if it has at most ``max_rows`` rows, else ``df`` as is.
+
     Beyond the limit the join stays a shuffle join, which adaptive execution can still
     turn into a broadcast or split where a key is skewed.
     """
-    n = len(df.select(F.lit(1).alias("_one")).take(max_rows + 1))
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 # ---------------------------------------------------------------- projections, filters
