@@ -129,3 +129,12 @@ def test_first_valid_picks_lowest_valid_row_per_group(spark):
             want[g] = (g, k, ok)
     assert got == sorted(want.values(), key=lambda t: (t[0] is not None, t[0] or 0))
     assert 2 not in {r[0] for r in got}
+
+
+def test_size_check_holds_exactly_at_the_bound(spark):
+    df = spark.range(10).repartition(3)
+    assert R.is_small(df, 10) and not R.is_small(df, 9)
+    assert R.is_small(df.limit(0), 0)
+    hinted = R.broadcast_if_small(df.withColumnRenamed("id", "k"), 10)
+    joined = spark.range(20).join(hinted, F.col("id") == F.col("k"), "left_semi")
+    assert sorted(r.id for r in joined.collect()) == list(range(10))
