@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturaflow.llm.frames import with_field
+
 #: Bytes of a chunk: least, wanted and most.
 MIN_CHUNK, WANTED_CHUNK, MAX_CHUNK = 24, 64, 512
 #: Hash bits that must be zero at a cut, before and after the wanted length.
@@ -100,8 +102,7 @@ def fingerprint(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())],
                                              [*batch.schema.names, "fingerprint"])
 
-    schema = columns.schema.add("fingerprint", "string")
-    return columns.mapInArrow(run, schema)
+    return columns.mapInArrow(run, with_field(columns, "fingerprint", "string"))
 
 
 def in_blocks(documents: DataFrame, blocks: int) -> DataFrame:

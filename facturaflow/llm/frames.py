@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Text bytes that one vectorised step works on; work arrays take some 50 times as much.
 SLICE_BYTES = 1 << 20
@@ -49,3 +50,8 @@ def groups(spark: SparkSession, per_partition: int = 4) -> int:
     """Number of groups for a grouped step: a few for each shuffle partition, so that
     groups shrink as the session is set up for more data."""
     return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_field(df: DataFrame, name: str, kind: str) -> StructType:
+    """The schema of ``df`` with one more column."""
+    return StructType(list(df.schema)).add(name, kind)

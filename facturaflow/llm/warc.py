@@ -23,6 +23,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturaflow.llm.frames import groups
 from facturaflow.session import scratch_path
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -212,7 +213,7 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     start = F.explode(F.expr(f"sequence(0L, greatest(size - 1, 0L), {range_bytes}L)"))
     ranges = archives.select("path", "size", start.alias("start"))
     return (ranges.withColumn("end", F.least(F.col("start") + range_bytes, "size"))
-            .repartition("path", "start").mapInArrow(read, RECORDS))
+            .repartition(groups(archives.sparkSession, 1), "path", "start").mapInArrow(read, RECORDS))
 
 
 def archive_pages_query(spark: SparkSession, root: str) -> DataFrame:
