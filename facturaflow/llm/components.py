@@ -1,0 +1,36 @@
+"""Connected components of a graph whose edges are spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for the edges (``a``, ``b``).
+
+    Rounds of two steps hang nodes onto smaller ones until every component is a star:
+    first each node's larger neighbours go to its smallest neighbour, then its smaller
+    ones do. The number of rounds grows with the logarithm of the graph's size. Each
+    round is a few joins and aggregations of narrow rows, none of which gathers a node's
+    neighbours, and is checkpointed. Loops and rows with nulls are passed over.
+    """
+    pairs = (edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            return (pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                    .union(pairs.select("b", "b").distinct()))
+        before = state
+        both = pairs.union(pairs.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        least = least.select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
+        large = (both.join(least, F.col("a") == F.col("u")).filter("b > a")
+                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        least = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
+        pairs = (large.join(least, F.col("a") == F.col("u"))
+                 .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
+                                           F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
+                 .select("col.*").filter("a != b").distinct().checkpoint())
