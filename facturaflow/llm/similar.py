@@ -193,9 +193,15 @@ def linked_sets(sets: list[np.ndarray], similarity: float,
 
 
 def verify(group: pa.Table, similarity: float) -> pa.Table:
-    """Exact links within a group of texts (key, text): class and number of links of each."""
+    """Exact links within a group of texts (doc_id, key, text).
+
+    For each key: the smallest id in its class, the key that has it, and the number of
+    links.
+    """
     keys, first = np.unique(group.column("key").to_numpy(), return_index=True)
     texts = group.column("text").combine_chunks().take(pa.array(first))
+    ids = group.column("doc_id").to_pylist()
+    ids = [ids[i] for i in first]
     shingles, offsets = shingle_hashes(texts)
     sets = [np.unique(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
     classes, links = np.arange(len(keys)), np.zeros(len(keys), np.int64)
@@ -205,7 +211,35 @@ def verify(group: pa.Table, similarity: float) -> pa.Table:
             met = np.unique(np.append(classes[partners], classes[top + row]))
             if len(met) > 1:
                 classes[np.isin(classes, met)] = met[0]
-    return pa.table({"key": keys, "class_key": keys[classes], "n_links": links})
+    head: dict[int, int] = {}  # rows without an id come last
+    for i in sorted(range(len(keys)), key=lambda i: (ids[i] is None, ids[i] or 0)):
+        head.setdefault(classes[i], i)
+    heads = [head[c] for c in classes]
+    return pa.table({"key": keys, "class_id": pa.array([ids[h] for h in heads], pa.int64()),
+                     "class_key": keys[heads], "n_links": links})
+
+
+def text_classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Class of each different text in ``rows`` (doc_id, key, text), one row per key."""
+    found = components(candidate_links(rows.select("key", "text"), similarity, recall))
+    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("of_id")).withColumnRenamed("key", "of_key")
+    # one row for each text in question; the join spreads by id, so copies don't pile up
+    asked = firsts.join(found.withColumnRenamed("node", "of_key"), "of_key")
+    texts = rows.join(asked, (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_id")))
+    verified = (texts.select("component", "doc_id", "key", "text").groupBy("component")
+                .applyInArrow(lambda g: verify(g, similarity),
+                              "key long, class_id long, class_key long, n_links long")
+                .withColumnRenamed("key", "of_key").checkpoint())
+    linked = F.col("class_key").isNotNull()
+    return firsts.join(verified, "of_key", "left").select(
+        "of_key", F.when(linked, F.col("class_id")).otherwise(F.col("of_id")).alias("class_id"),
+        F.coalesce("class_key", "of_key").alias("class_key"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("key", F.xxhash64("text"))
 
 
 def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
@@ -218,23 +252,27 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
     equal texts are in one class and share their links. Texts of fewer than five words
     are one run; texts without words, null as empty, are linked to none.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
-        .withColumn("key", F.xxhash64("text"))
-    found = components(candidate_links(rows.select("key", "text"), similarity, recall))
-    # one row for each text in question; the join spreads by id, so copies don't pile up
-    chosen_rows = (rows.groupBy("key").agg(F.min("doc_id").alias("of_id"))
-                   .join(found.withColumnRenamed("node", "key"), "key")
-                   .withColumnRenamed("key", "of_key"))
-    texts = rows.join(chosen_rows, (F.col("key") == F.col("of_key"))
-                      & F.col("doc_id").eqNullSafe(F.col("of_id"))).select("component", "key", "text")
-    verified = (texts.groupBy("component")
-                .applyInArrow(lambda g: verify(g, similarity), "key long, class_key long, n_links long")
-                .checkpoint())
-    members = (rows.select("doc_id", "key").join(verified, "key", "left")
-               .select("doc_id", F.coalesce("class_key", "key").alias("class_key"),
-                       F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    ids = members.groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
-    return members.join(ids, "class_key").select("doc_id", "class_id", "n_links")
+    rows = keyed(documents)
+    classes = text_classes(rows, similarity, recall)
+    return (rows.select("doc_id", "key").join(classes, F.col("key") == F.col("of_key"))
+            .select("doc_id", "class_id", "n_links"))
+
+
+def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY,
+                     recall: float = RECALL) -> DataFrame:
+    """``documents`` with one row of each class: that with the smallest doc_id.
+
+    Of rows that repeat this id the class keeps one; rows without an id only stay if no
+    other is in their class.
+    """
+    rows = keyed(documents)
+    heads = (text_classes(rows, similarity, recall).filter("of_key = class_key")
+             .select("class_id", "class_key"))
+    key = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
+    return (documents.withColumn("_key", key)
+            .join(heads, F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("_key") == F.col("class_key")),
+                  "left_semi")
+            .dropDuplicates(["doc_id", "_key"]).drop("_key"))
 
 
 def similar_documents_query(spark: SparkSession, root: str) -> DataFrame:
