@@ -70,17 +70,16 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     documents = documents.drop(*COPY)
     sizes = documents.groupBy("source").agg(F.sum(F.char_length("text")).alias("n_chars"))
     rates = repetition_rates(sizes.checkpoint(), weights, flatten)
-    steps = broadcast_if_small(rates.select(
-        F.col("source").alias("of_source"), F.col("rate").alias("repetition"),
-        poisson_steps(F.col("rate")).alias("steps")))
+    steps = broadcast_if_small(rates.select("source", "rate", poisson_steps(F.col("rate")).alias("steps")))
+    # the row stays in one column, so that none of its own names can clash
+    rows = documents.select(F.struct("*").alias("row"))
     # 53 bits give every double in [0, 1) that a draw needs
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("steps", lambda p: p <= F.col("draw")))
-    return (documents.join(steps, F.col("source").eqNullSafe(F.col("of_source")))
-            .withColumn("draw", draw).withColumn("copies", copies).filter("copies > 0")
-            .withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-            .withColumn("shuffle_key", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
-            .drop("of_source", "steps", "draw", "copies")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / F.lit(float(1 << 53))
+    return (rows.withColumn("draw", draw).join(steps, F.col("row.source").eqNullSafe(F.col("source")))
+            .withColumn("copies", F.size(F.filter("steps", lambda p: p <= F.col("draw"))))
+            .filter("copies > 0").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
+            .select("row.*", F.col("rate").alias("repetition"), "copy",
+                    F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy").alias("shuffle_key"))
             .repartition("shuffle_key").sortWithinPartitions("shuffle_key"))
 
 

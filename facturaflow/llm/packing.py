@@ -55,18 +55,19 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROW
     Returns a row for each piece with the other columns and ``start`` and ``length`` of
     the piece within the item, ``sequence`` and ``position`` in it. Null or negative sizes
     count as 0; such items are placed too. Null is a source like any other; items whose
-    cluster is null are no duplicates of each other.
+    cluster is null are no duplicates of each other. A column ``text``, if there is one,
+    is cut to each piece's part of it; sizes are its lengths then.
     """
     items = items.drop(*PLACE)
     rows = items.count()
     shards = max(1, -(-rows // shard_rows))
     keep = [c for c in items.columns if c not in ("size", "source", "cluster")]
     # a hash of the row's own values: a task that runs again deals its rows alike
-    dealt = items.withColumn("shard", F.pmod(F.xxhash64(
+    dealt = items.withColumn("_shard", F.pmod(F.xxhash64(
         *[c for c in keep if c != "text"], "size"), F.lit(shards)).cast("int"))
 
     def run(shard: pa.Table) -> pa.Table:
-        number = shard.column("shard")[0].as_py()
+        number = shard.column("_shard")[0].as_py()
         sizes = [max(s or 0, 0) for s in shard.column("size").to_pylist()]
         code = lambda name: {v: i for i, v in enumerate(dict.fromkeys(shard.column(name).to_pylist()))}
         source_codes, cluster_codes = code("source"), code("cluster")
@@ -85,7 +86,11 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROW
             [p[2] for p in rest], [sources[p[0]] for p in rest],
             [clusters[p[0]] for p in rest], capacity)]
         row, start, length = zip(*(pieces + rest))
-        out = shard.select([*keep, "source", "cluster"]).take(pa.array(row))
+        out = shard.select([c for c in [*keep, "source", "cluster"] if c != "text"]).take(pa.array(row))
+        if "text" in keep:
+            texts = shard.column("text").to_pylist()
+            parts = [texts[r] and texts[r][a:a + n] for r, a, n in zip(row, start, length)]
+            out = out.add_column(keep.index("text"), "text", pa.array(parts, pa.string()))
         # shard and sequence in one number: a shard has fewer than 2**40 sequences
         values = (start, length, [(number << 40) + at for at, _ in places], [k for _, k in places])
         for name, column in zip(PLACE, values):
@@ -95,7 +100,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROW
     schema = items.select(*keep, "source", "cluster").schema
     for name in PLACE:
         schema = schema.add(name, "long")
-    return dealt.groupBy("shard").applyInArrow(run, schema)
+    return dealt.groupBy("_shard").applyInArrow(run, schema)
 
 
 def pack_documents(documents: DataFrame, capacity: int = CAPACITY, *, text: bool = True) -> DataFrame:
@@ -107,10 +112,7 @@ def pack_documents(documents: DataFrame, capacity: int = CAPACITY, *, text: bool
     items = documents.select("doc_id", "source", F.char_length("text").cast("long").alias("size"),
                              F.when(F.char_length("text") > 0, same).alias("cluster"),
                              *(["text"] if text else []))
-    packed = pack(items, capacity).drop("cluster")
-    if not text:
-        return packed
-    return packed.withColumn("text", F.expr("substring(text, int(start) + 1, int(length))"))
+    return pack(items, capacity).drop("cluster")
 
 
 def pack_documents_query(spark: SparkSession, root: str) -> DataFrame:

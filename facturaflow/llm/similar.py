@@ -270,7 +270,7 @@ def keep_one_of_each(documents: DataFrame, similarity: float = SIMILARITY,
              .select("class_id", "class_key"))
     key = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
     return (documents.withColumn("_key", key)
-            .join(heads, F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("_key") == F.col("class_key")),
+            .join(heads, documents["doc_id"].eqNullSafe(heads["class_id"]) & (F.col("_key") == heads["class_key"]),
                   "left_semi")
             .dropDuplicates(["doc_id", "_key"]).drop("_key"))
 

@@ -65,7 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     deciding = F.struct(F.contains("pattern", F.lit("/")).alias("path"), F.length("pattern").alias("size"),
                         "pattern", "action", F.col("valid_from").alias("listed_at"))
     verdicts = hits.groupBy("url", "fetched_at").agg(F.max(deciding).alias("entry"))
+    entry = verdicts["entry"]
     return (captures.join(verdicts, ["url", "fetched_at"], "left")
             .select(*[captures[c] for c in captures.columns],
-                    F.coalesce(F.col("entry.action") == "allow", F.lit(True)).alias("allowed"),
-                    "entry.pattern", "entry.listed_at"))
+                    F.coalesce(entry["action"] == "allow", F.lit(True)).alias("allowed"),
+                    entry["pattern"].alias("pattern"), entry["listed_at"].alias("listed_at")))
