@@ -339,8 +339,11 @@ def update_by_key(target: DataFrame, changes: DataFrame, on: Sequence[str] | str
 
     Changes are first made key-unique (the last by ``order_by`` wins), so the left join
     keeps the target's row count. Matched rows take the change's values, NULL included.
+    A column that the target lacks is an error.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if unknown := set(columns) - set(target.columns):
+        raise ValueError(f"the target has no column {', '.join(sorted(unknown))}")
     ch = changes.select(*keys, *columns)
     if order_by is not None:
         ch = last_write_wins(changes.select(*keys, *columns, *[

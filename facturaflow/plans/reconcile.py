@@ -16,7 +16,8 @@ from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
 from facturaflow.operators.verification import verify_keys, verify_with_fallback
 from facturaflow.plans.verify import fallback_sql
-from facturaflow.sources.tables import Tables
+from facturaflow.session import scratch_path
+from facturaflow.sources.tables import Tables, write_back
 
 RESULT_COLUMNS = ["validated", "url", "registered", "qr_used", "in_ledger", "resolution",
                   "response_code", "auth_protocol", "amount"]
@@ -119,7 +120,11 @@ PROMOTE_COLUMNS = ["response_code", "resolution", "status_text", "queue_state",
 
 def apply_audit(period_invoices: DataFrame, verdicts: DataFrame) -> DataFrame:
     """New extract snapshot with the three flags set by invoice id; invoices whose page
-    failed have no verdict and keep their flags (still pending)."""
+    failed have no verdict and keep their flags (still pending). An extract without the
+    flags gets them, NULL where nothing was decided."""
+    for column in AUDIT_COLUMNS:
+        if column not in period_invoices.columns:
+            period_invoices = period_invoices.withColumn(column, F.lit(None).cast("boolean"))
     return R.update_by_key(period_invoices, verdicts, "invoice_id", AUDIT_COLUMNS)
 
 
@@ -200,9 +205,11 @@ def deactivate_unregistered(keys: DataFrame, invoices: DataFrame, pages: DataFra
 
 # ---------------------------------------------------------------- queries over a folder
 
-def reconcile_worklist_query(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_worklist_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reconcile the pending keys and write the results back to the worklist."""
     t = Tables(spark, root)
-    return reconcile_worklist(t.worklist, t.invoices, t.portal_pages)
+    return write_back(t.worklist, reconcile_worklist(t.worklist, t.invoices, t.portal_pages),
+                      apply_reconciliation, out)
 
 
 def match_worklist_query(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +219,6 @@ def match_worklist_query(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_key_counts_query(spark: SparkSession, root: str) -> DataFrame:
     """Count invoices per listed key and append the counts to a new key-count table."""
-    from facturaflow.session import scratch_path
     t = Tables(spark, root)
     target = scratch_path(spark, "key_counts")
     append_key_counts(snapshot_key_counts(t.worklist.select("cufe"), t.invoices), target)
@@ -223,20 +229,29 @@ AUDIT_YEAR, AUDIT_MONTH = 2026, 3
 
 
 def audit_period_query(spark: SparkSession, root: str, year: int = AUDIT_YEAR,
-                       month: int = AUDIT_MONTH) -> DataFrame:
+                       month: int = AUDIT_MONTH, out: str | None = None) -> DataFrame:
+    """Verify one month's invoices and set the flags in that month's extract."""
     t = Tables(spark, root)
     extract = R.filter_month(t.invoices, year, month)
-    return audit_period(extract, t.portal_pages)
+    return write_back(extract, audit_period(extract, t.portal_pages), apply_audit, out)
 
 
-def promote_queued_query(spark: SparkSession, root: str) -> DataFrame:
+def promote_queued_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Promote queued invoices in the invoice table; registered ones without a protocol
+    are listed under ``<out>/without_protocol`` with the reason."""
     t = Tables(spark, root)
-    return promote_queued(t.invoices, t.portal_pages)[0]
+    out = out or scratch_path(spark, "promote_queued")
+    changes, missing = promote_queued(t.invoices, t.portal_pages)
+    missing.write.parquet(f"{out}/without_protocol")
+    return write_back(t.invoices, changes, apply_promotion, out)
 
 
-def deactivate_unregistered_query(spark: SparkSession, root: str) -> DataFrame:
+def deactivate_unregistered_query(spark: SparkSession, root: str, out: str | None = None
+                                  ) -> DataFrame:
+    """Soft-delete the listed invoices that the portal lacks in the invoice table."""
     t = Tables(spark, root)
-    return deactivate_unregistered(t.worklist.select("cufe"), t.invoices, t.portal_pages)
+    changes = deactivate_unregistered(t.worklist.select("cufe"), t.invoices, t.portal_pages)
+    return write_back(t.invoices, changes, apply_deactivation, out)
 
 
 def reconcile_protocol_query(spark: SparkSession, root: str) -> DataFrame:

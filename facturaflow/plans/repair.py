@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
-from facturaflow.sources.tables import Tables
+from facturaflow.sources.tables import Tables, write_back
 
 BACKFILL_COLUMNS = ["issued_at", "issuer_ruc", "environment", "issuing_type"]
 
@@ -91,8 +91,10 @@ def price_load_status(price_log: DataFrame, file_log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- queries over a folder
 
-def backfill_key_fields_query(spark: SparkSession, root: str) -> DataFrame:
-    return backfill_key_fields(Tables(spark, root).invoices)
+def backfill_key_fields_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fill the key fields of incomplete invoices in the invoice table."""
+    invoices = Tables(spark, root).invoices
+    return write_back(invoices, backfill_key_fields(invoices), apply_backfill, out)
 
 
 def decode_keys_query(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from facturaflow.functions import documents as docs
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
 from facturaflow.plans.reconcile import XML_PROTOCOL_SQL
+from facturaflow.session import scratch_path
 from facturaflow.sources import html
 from facturaflow.sources.tables import Tables
 
@@ -249,25 +250,15 @@ def amount_payload_mismatch(invoices: DataFrame) -> DataFrame:
     return out.filter(~F.col("amount").eqNullSafe(F.col("payload_total")))
 
 
-def approx_distinct_keys(invoices: DataFrame, rsd: float = 0.02,
-                         exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct keys per tenant and creation month.
+def approx_distinct_keys(invoices: DataFrame) -> DataFrame:
+    """Approximate distinct keys per tenant and creation month, in one pass.
 
-    Every group gets a HyperLogLog++ estimate (relative standard deviation ``rsd``).
-    Groups whose estimate is at most ``exact_below`` are then counted exactly, so small
-    groups carry no sketch error; only their rows take part in the exact pass.
+    A theta sketch of 4,096 entries is exact while a group has fewer keys, and has a
+    standard error of about 1.6% beyond.
     """
-    keyed = (invoices.filter(F.col("cufe").isNotNull())
-             .select("tenant_id", F.trunc(F.to_date("created_at"), "month").alias("month"),
-                     "cufe"))
-    approx = keyed.groupBy("tenant_id", "month").agg(
-        F.approx_count_distinct("cufe", rsd).alias("_approx"))
-    small = approx.filter(F.col("_approx") <= exact_below).select("tenant_id", "month")
-    exact = (keyed.join(small, ["tenant_id", "month"], "left_semi")
-             .groupBy("tenant_id", "month").agg(F.count_distinct("cufe").alias("_exact")))
-    return (approx.join(exact, ["tenant_id", "month"], "left")
-            .select("tenant_id", "month",
-                    F.coalesce("_exact", "_approx").cast("bigint").alias("distinct_keys")))
+    return (invoices.filter(F.col("cufe").isNotNull())
+            .groupBy("tenant_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("cufe", 12)).alias("distinct_keys")))
 
 
 def approx_amount_quantiles(invoices: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -291,9 +282,12 @@ def tenant_report_query(spark: SparkSession, root: str, since: str = REPORT_SINC
     return tenant_report(t.tenants, t.companies, t.invoices, since)
 
 
-def export_report_html_query(spark: SparkSession, root: str, since: str = REPORT_SINCE
-                             ) -> DataFrame:
-    return report_html_lines(tenant_report_query(spark, root, since))
+def export_report_html_query(spark: SparkSession, root: str, since: str = REPORT_SINCE,
+                             out: str | None = None) -> DataFrame:
+    """Write the tenant report as one HTML file into ``out`` and return its lines."""
+    lines = report_html_lines(tenant_report_query(spark, root, since)).checkpoint()
+    html.export_html(lines, out or scratch_path(spark, "report_html"))
+    return lines
 
 
 def count_by_outcome_query(spark: SparkSession, root: str) -> DataFrame:

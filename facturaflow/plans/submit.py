@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from facturaflow.functions import documents as docs
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
-from facturaflow.sources.tables import Tables
+from facturaflow.session import scratch_path
+from facturaflow.sources.tables import Tables, write_back
 
 NOTE_STATE_PROCESSED = "SI"
 NOTE_STATE_QUEUED = "Quizas ten FE"
@@ -391,14 +392,19 @@ def resubmit_rejected_query(spark: SparkSession, root: str,
     return resubmit_rejected(t.invoices, t.service_responses, company_id, year, month)
 
 
-def submit_credit_notes_query(spark: SparkSession, root: str) -> DataFrame:
+def submit_credit_notes_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Derive the notes' new states and write them back by note id."""
     t = Tables(spark, root)
-    return submit_credit_notes(t.credit_notes, t.service_responses)
+    return write_back(t.credit_notes, submit_credit_notes(t.credit_notes, t.service_responses),
+                      apply_note_changes, out)
 
 
-def submit_credit_notes_once_query(spark: SparkSession, root: str) -> DataFrame:
+def submit_credit_notes_once_query(spark: SparkSession, root: str, out: str | None = None
+                                   ) -> DataFrame:
+    """Mark every note of an answered key, and store the answer with it."""
     t = Tables(spark, root)
-    return submit_credit_notes_once(t.credit_notes, t.service_responses)
+    return write_back(t.credit_notes, submit_credit_notes_once(t.credit_notes, t.service_responses),
+                      lambda notes, changes: apply_note_changes(notes, changes, "cufe"), out)
 
 
 def distinct_note_payloads_query(spark: SparkSession, root: str) -> DataFrame:
@@ -449,10 +455,15 @@ def last_write_wins_query(spark: SparkSession, root: str) -> DataFrame:
         "request_kind", "request_key", "response_id", "status", "body", "received_at")
 
 
-def validate_taxpayers_query(spark: SparkSession, root: str) -> DataFrame:
+def validate_taxpayers_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate the companies' numbers into two ledgers under ``<out>/ledgers``; numbers
+    without an answer are listed under ``<out>/pending``."""
     t = Tables(spark, root)
-    ledger, _ = validate_taxpayers(taxpayer_file(t.companies), t.service_responses)
-    return ledger
+    out = out or scratch_path(spark, "taxpayers")
+    pending = run_taxpayer_file(spark, taxpayer_file(t.companies), t.service_responses,
+                                f"{out}/ledgers")
+    pending.write.mode("overwrite").parquet(f"{out}/pending")
+    return validate_taxpayers(taxpayer_file(t.companies), t.service_responses)[0]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,37 +26,41 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "facturaflow",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on (UTC clock, AQE)."""
+                  conf: dict[str, str] | None = None, checkpoint_dir: str | None = None
+                  ) -> SparkSession:
+    """Create or reuse a session with the settings the jobs rely on (UTC clock, AQE).
+
+    ``checkpoint_dir`` is the folder for checkpoints and staged tables, which driver and
+    executors must share; it can also be given as ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if checkpoint_dir:
+        settings["spark.checkpoint.dir"] = checkpoint_dir
+    for key, value in settings.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if checkpoint_dir:  # a session that runs already takes no new setting
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and staged tables.
 
-    On a cluster the setting must be given, since checkpoints and staged tables have
-    to survive the loss of an executor. Only a local session without the setting
-    gets a fresh folder of its own.
+    That is the setting ``spark.checkpoint.dir``, or the folder the context was given.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    root = tempfile.mkdtemp(prefix="facturaflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError("this job stages data: pass checkpoint_dir to build_session or set "
+                           "spark.checkpoint.dir to a folder that driver and executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of ``name``."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

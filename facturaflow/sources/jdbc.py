@@ -23,9 +23,9 @@ def scan_sql(spark: SparkSession, url: str, table_or_query: str,
     and column pruning applied afterwards are pushed into the SQL sent."""
     reader = spark.read.format("jdbc").option("url", url)
     if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
-    else:
-        reader = reader.option("dbtable", table_or_query)
+        # as a table of its own, a query can be read in ranges like any other
+        table_or_query = f"({table_or_query.strip().rstrip(';')}) q"
+    reader = reader.option("dbtable", table_or_query)
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))

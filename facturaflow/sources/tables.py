@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from facturaflow import schemas
+from facturaflow.session import scratch_path
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,6 +44,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return not (len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]))
 
 
+def write_back(target: DataFrame, changes: DataFrame,
+               apply: Callable[[DataFrame, DataFrame], DataFrame], out: str | None = None
+               ) -> DataFrame:
+    """Store a job's ``changes``, then the new snapshot of ``target`` that they make.
+
+    Both go under ``out``, by default a new scratch folder, as ``changes`` and ``table``.
+    The snapshot is made from the stored changes, so the job runs once and both agree.
+    Returns the stored changes.
+    """
+    spark = target.sparkSession
+    out = out or scratch_path(spark, "write_back")
+    changes.write.parquet(f"{out}/changes")
+    stored = spark.read.schema(changes.schema).parquet(f"{out}/changes")
+    apply(target, stored).write.parquet(f"{out}/table")
+    return stored
+
+
 class Tables:
     """Attribute access to the tables under one folder: ``Tables(spark, root).invoices``."""
 
