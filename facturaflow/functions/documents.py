@@ -129,16 +129,16 @@ def parse(c: str | Column = "body") -> Column:
     return F.try_parse_json(_col(c))
 
 
-def _get(v: Column, path: str, type_: str = "variant") -> Column:
+def json_field(v: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
 def submission_outcome(v: Column) -> Column:
     """Outcome of a parsed submission answer (see the module constants)."""
-    data = _get(v, "$.Data")
-    first = _get(v, "$.Data[0]")
-    code = _get(v, "$.Data[0].gResProc.dCodRes", "string")
-    has_result = _get(v, "$.Data[0].gResProc").isNotNull()
+    data = json_field(v, "$.Data")
+    first = json_field(v, "$.Data[0]")
+    code = json_field(v, "$.Data[0].gResProc.dCodRes", "string")
+    has_result = json_field(v, "$.Data[0].gResProc").isNotNull()
     return (F.when(v.isNull(), F.lit(MALFORMED))
             .when(data.isNull(), F.lit(IGNORED))
             .when(F.is_variant_null(data), F.lit(ERROR))
@@ -156,9 +156,9 @@ def submission_fields(body: str | Column = "body") -> dict[str, Column]:
     classified = outcome.isin(PROCESSED, QUEUED, UNKNOWN_CODE)
     return {
         "outcome": outcome,
-        "code": F.when(classified, _get(v, "$.Data[0].gResProc.dCodRes", "string")),
-        "message": F.when(classified, _get(v, "$.Data[0].gResProc.dMsgRes", "string")),
-        "returned_cufe": _get(v, "$.Data[0].xProtFe[0].rProtFe.dCufe", "string"),
+        "code": F.when(classified, json_field(v, "$.Data[0].gResProc.dCodRes", "string")),
+        "message": F.when(classified, json_field(v, "$.Data[0].gResProc.dMsgRes", "string")),
+        "returned_cufe": json_field(v, "$.Data[0].xProtFe[0].rProtFe.dCufe", "string"),
     }
 
 
@@ -167,16 +167,16 @@ def error_fields(body: str | Column = "body") -> tuple[Column, Column]:
     ``Status.Code == 'A400'`` with the detail in ``Status.Message``; ``Status``;
     ``Errors`` kept whole as JSON text."""
     v = parse(body)
-    status = _get(v, "$.Status")
-    status_code = _get(v, "$.Status.Code", "string")
-    errors = _get(v, "$.Errors")
+    status = json_field(v, "$.Status")
+    status_code = json_field(v, "$.Status.Code", "string")
+    errors = json_field(v, "$.Errors")
     nested = status_code == CODE_NESTED_ERROR
-    code = (F.when(nested, _get(v, "$.Status.Message.dCodRes", "string"))
+    code = (F.when(nested, json_field(v, "$.Status.Message.dCodRes", "string"))
             .when(status.isNotNull(),
-                  F.coalesce(_get(v, "$.Status.dCodRes", "string"), status_code))
+                  F.coalesce(json_field(v, "$.Status.dCodRes", "string"), status_code))
             .when(errors.isNotNull(), F.lit(None).cast("string")))
-    message = (F.when(nested, _get(v, "$.Status.Message.dMsgRes", "string"))
-               .when(status.isNotNull(), _get(v, "$.Status.Message", "string"))
+    message = (F.when(nested, json_field(v, "$.Status.Message.dMsgRes", "string"))
+               .when(status.isNotNull(), json_field(v, "$.Status.Message", "string"))
                .when(errors.isNotNull(), F.to_json(errors)))
     return code, message
 
@@ -185,11 +185,11 @@ def stored_response(body: str | Column = "body") -> Column:
     """Text to store for an answer: ``Data[0].xProtFe`` when ``Data`` is a non-empty list,
     the ``Errors`` value when ``Data`` is null, else NULL."""
     v = parse(body)
-    data = _get(v, "$.Data")
-    protocol_block = _get(v, "$.Data[0].xProtFe")
-    errors = _get(v, "$.Errors")
+    data = json_field(v, "$.Data")
+    protocol_block = json_field(v, "$.Data[0].xProtFe")
+    errors = json_field(v, "$.Errors")
     return (F.when(data.isNotNull() & F.is_variant_null(data), F.to_json(errors))
-            .when(_get(v, "$.Data[0]").isNotNull(), F.to_json(protocol_block)))
+            .when(json_field(v, "$.Data[0]").isNotNull(), F.to_json(protocol_block)))
 
 
 # ---------------------------------------------------------------- payloads and requests
@@ -197,7 +197,7 @@ def stored_response(body: str | Column = "body") -> Column:
 def email_channels(payload: str | Column = "payload") -> Column:
     """``gExtra.gNotification.dChannels`` as JSON text, keeping only the first channel
     named exactly ``Email`` when there is one; otherwise the whole list."""
-    channels = _get(parse(payload), "$.gExtra.gNotification.dChannels", "array<variant>")
+    channels = json_field(parse(payload), "$.gExtra.gNotification.dChannels", "array<variant>")
     emails = F.filter(channels, lambda x: F.try_variant_get(x, "$.dChannelName", "string")
                       == "Email")
     chosen = F.when(F.size(emails) > 0, F.slice(emails, 1, 1)).otherwise(channels)
@@ -205,12 +205,12 @@ def email_channels(payload: str | Column = "payload") -> Column:
 
 
 def payload_company_code(payload: str | Column = "payload") -> Column:
-    return _get(parse(payload), "$.gExtra.gCompanyCode", "string")
+    return json_field(parse(payload), "$.gExtra.gCompanyCode", "string")
 
 
 def payload_total(payload: str | Column = "payload") -> Column:
     """``gTot.dVTot`` as decimal(18,2); NULL when absent or not a number."""
-    raw = _get(parse(payload), "$.gTot.dVTot", "string")
+    raw = json_field(parse(payload), "$.gTot.dVTot", "string")
     return raw.try_cast("decimal(18,2)")
 
 
@@ -252,7 +252,7 @@ def key_check_request(api_key: str | Column) -> Column:
 
 def status_code_is_200(v: Column) -> Column:
     """``Status.Code`` equal to 200, given as a number or as text."""
-    return F.coalesce(_get(v, "$.Status.Code", "string") == "200", F.lit(False))
+    return F.coalesce(json_field(v, "$.Status.Code", "string") == "200", F.lit(False))
 
 
 def ack_ok(kind: str | Column, status: str | Column, body: str | Column) -> Column:
@@ -263,10 +263,10 @@ def ack_ok(kind: str | Column, status: str | Column, body: str | Column) -> Colu
     """
     v = parse(body)
     k = _col(kind)
-    queue_ok = F.coalesce(_get(v, "$.proccesResul", "boolean")
-                          & (F.schema_of_variant(_get(v, "$.proccesResul")) == "BOOLEAN"),
+    queue_ok = F.coalesce(json_field(v, "$.proccesResul", "boolean")
+                          & (F.schema_of_variant(json_field(v, "$.proccesResul")) == "BOOLEAN"),
                           F.lit(False))
-    data_is_object = F.coalesce(F.schema_of_variant(_get(v, "$.Data")).startswith("OBJECT"),
+    data_is_object = F.coalesce(F.schema_of_variant(json_field(v, "$.Data")).startswith("OBJECT"),
                                 F.lit(False))
     ok200 = F.coalesce(_col(status) == 200, F.lit(False))
     return (F.when(k == "queue", ok200 & queue_ok)

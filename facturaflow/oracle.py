@@ -6,12 +6,19 @@ compares the results as multisets of rows.
 
 from __future__ import annotations
 
-from facturaflow.plans import copy, reconcile, repair, report, selections, submit, verify
+from facturaflow.plans import (billing, copy, reconcile, recovery, repair, report, selections, submit,
+                                verify)
 from facturaflow.streaming import jobs
 
 
 def all_sql() -> dict[str, str]:
     return {
+        "item_sales_by_month": billing.ITEM_SALES_BY_MONTH_SQL,
+        "monthly_net_billing": billing.MONTHLY_NET_BILLING_SQL,
+        "recover_missing_keys": recovery.RECOVER_MISSING_KEYS_SQL,
+        "find_unbooked_documents": recovery.FIND_UNBOOKED_DOCUMENTS_SQL,
+        "settle_resubmitted_invoices": recovery.SETTLE_RESUBMITTED_INVOICES_SQL,
+        "fetch_missing_pages": recovery.MISSING_PAGES_SQL,
         "reconcile_worklist": reconcile.RECONCILE_WORKLIST_SQL,
         "snapshot_key_counts": reconcile.SNAPSHOT_KEY_COUNTS_SQL,
         "audit_period": reconcile.AUDIT_PERIOD_SQL,

@@ -102,6 +102,36 @@ def current_table(spark: SparkSession, out: str, schema: str, keys: Sequence[str
     return R.last_write_wins(rows, list(keys), [BATCH]).drop(BATCH)
 
 
+def answer_arriving(stream: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame],
+                    answer: Callable[[DataFrame], DataFrame], out: str, schema: str,
+                    checkpoint: str) -> DataFrame:
+    """Answer arriving rows once for each ``key``; returns every answer with its batch.
+
+    ``prepare`` selects the rows of a micro-batch to ask about, ``answer`` returns those
+    that could be answered, with the columns of ``schema``. Keys answered before are
+    skipped. Rows without an answer wait in a table beside ``out``, since the stream will
+    not bring them again; each run begins by asking about them once more.
+    """
+    spark, waiting = stream.sparkSession, f"{out}-pending"
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        done = earlier_batches(spark, out, schema, batch_id).select(key)
+        todo = R.skip_done(prepare(batch), done, key)
+        write_batch(answer(todo), out, batch_id)
+        answered = read_batches(spark, out, schema).filter(F.col(BATCH) == batch_id).select(key)
+        write_batch(R.skip_done(todo, answered, key), waiting, batch_id)
+
+    kept = prepare(stream).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
+    left = R.skip_done(read_batches(spark, waiting, columns).drop(BATCH).distinct(),
+                       read_batches(spark, out, schema).select(key), key).checkpoint()
+    if not left.isEmpty():
+        # before every numbered batch, so that all of them see these answers
+        answer(left).write.mode("append").parquet(os.path.join(out, f"{BATCH}=-1"))
+    run_available(stream, checkpoint, handler)
+    return read_batches(spark, out, schema)
+
+
 # ---------------------------------------------------------------- worklist draining
 
 RECONCILED = ("cufe string, validated boolean, url string, registered boolean, "
@@ -113,20 +143,17 @@ def drain_worklist(spark: SparkSession, worklist: DataFrame, invoices: DataFrame
                    pages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Reconcile worklist rows as they arrive; each key text is reconciled once.
 
-    Keys reconciled by an earlier batch are skipped; keys whose page failed stay
-    pending and are not written. The result equals the batch reconciliation."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        done = earlier_batches(spark, out, RECONCILED, batch_id).select("cufe")
-        todo = R.skip_done(pending_worklist(batch), done, "cufe")
-        write_batch(reconcile_worklist(todo, invoices, pages), out, batch_id)
-
-    run_available(worklist, checkpoint, handler)
-    rows = read_batches(spark, out, RECONCILED)
+    Keys reconciled before are skipped; keys whose page failed are tried again by the next
+    run. The result equals the batch reconciliation."""
+    rows = answer_arriving(worklist, "cufe", pending_worklist,
+                           lambda todo: reconcile_worklist(todo, invoices, pages),
+                           out, RECONCILED, checkpoint)
     return R.first_per_key(rows, "cufe", [BATCH]).drop(BATCH)
 
 
 def drain_worklist_stream_query(spark: SparkSession, root: str,
-                                max_files_per_trigger: int = 1) -> DataFrame:
+                                max_files_per_trigger: int = 100) -> DataFrame:
+    """Drain the worklist; many files to a batch, as each batch reads the invoices."""
     t = Tables(spark, root)
     stream = stream_table(spark, root, "worklist", max_files_per_trigger)
     return drain_worklist(spark, stream, t.invoices, t.portal_pages,
@@ -160,14 +187,9 @@ def verify_arriving_keys(spark: SparkSession, keys: DataFrame, pages: DataFrame,
     """Verify arriving key-file rows; a key text already in either ledger is skipped,
     including keys answered by earlier batches or runs. Keys whose page failed get no
     verdict and are retried by the next run."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        done = earlier_batches(spark, out, VERDICTS, batch_id).select("cufe")
-        todo = batch.select("cufe").filter(F.col("cufe").isNotNull()).distinct()
-        verdicts, _ = verify_key_file(todo, pages, done)
-        write_batch(verdicts, out, batch_id)
-
-    run_available(keys, checkpoint, handler)
-    return read_batches(spark, out, VERDICTS).drop(BATCH)
+    return answer_arriving(
+        keys, "cufe", lambda batch: batch.select("cufe").filter(F.col("cufe").isNotNull()).distinct(),
+        lambda todo: verify_key_file(todo, pages)[0], out, VERDICTS, checkpoint).drop(BATCH)
 
 
 def key_file_stream(spark: SparkSession, path: str, sep: str = ";",
@@ -187,15 +209,10 @@ TAXPAYER_LEDGER = ", ".join(f"{c} string" for c in LEDGER_COLUMNS)
 def validate_arriving_taxpayers(spark: SparkSession, taxpayers: DataFrame,
                                 responses: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Validate arriving taxpayer numbers; numbers already in a ledger are skipped, the
-    rest go to the affiliated / not-affiliated ledgers or stay pending."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        done = earlier_batches(spark, out, TAXPAYER_LEDGER, batch_id).select("dRuc")
-        todo = batch.select("dRuc", "dTipoRuc").dropDuplicates(["dRuc"])
-        ledger, _ = validate_taxpayers(todo, responses, done)
-        write_batch(ledger, out, batch_id)
-
-    run_available(taxpayers, checkpoint, handler)
-    return read_batches(spark, out, TAXPAYER_LEDGER).drop(BATCH)
+    rest go to the affiliated / not-affiliated ledgers, or wait for the next run."""
+    return answer_arriving(
+        taxpayers, "dRuc", lambda batch: batch.select("dRuc", "dTipoRuc").dropDuplicates(["dRuc"]),
+        lambda todo: validate_taxpayers(todo, responses)[0], out, TAXPAYER_LEDGER, checkpoint).drop(BATCH)
 
 
 def resume_taxpayer_stream_query(spark: SparkSession, root: str,

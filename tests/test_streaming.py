@@ -142,3 +142,22 @@ def test_replayed_batch_replaces_itself(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.read_batches(spark, out, "k string, v int").collect())
     assert got == [("a", 1, 0), ("a", 1, 1), ("a", 1, 1)]
     assert jobs.read_batches(spark, str(tmp_path / "none"), "k string").count() == 0
+
+
+def test_keys_without_an_answer_are_tried_again_by_the_next_run(spark, tmp_path):
+    keys = [("K1",), ("K2",)]
+    (tmp_path / "in").mkdir()
+    spark.createDataFrame(keys, "cufe string").coalesce(1).write.parquet(str(tmp_path / "in" / "a"))
+    stream = lambda: spark.readStream.schema("cufe string").parquet(str(tmp_path / "in" / "*"))
+    url = "https://portal.example.invalid/consultas/FacturasPorCUFE?chFE=FE"
+
+    def run(second_status):
+        pages = spark.createDataFrame(
+            [(url + "K1", 200, "FECHA AUTORIZACIÓN"), (url + "K2", second_status, "FECHA AUTORIZACIÓN")],
+            "url string, status int, body string").selectExpr("*", "timestamp_ntz '2026-01-01 00:00:00' as fetched_at")
+        return sorted(r.cufe for r in jobs.verify_arriving_keys(
+            spark, stream(), pages, str(tmp_path / "out"), str(tmp_path / "check")).collect())
+
+    assert run(500) == ["K1"]
+    assert run(200) == ["K1", "K2"]
+    assert run(200) == ["K1", "K2"]
