@@ -6,9 +6,9 @@ executors, through ``mapInPandas`` (Arrow batches); each task keeps one HTTP ses
 and a bounded thread pool, so the global concurrency is partitions x threads.
 
 Because a ``mapInPandas`` result is recomputed by every action that uses it, callers
-must write the response table before reading it (see :func:`materialize`). Task
-retries may resend a request, so delivery is at-least-once: give each request a stable
-id and anti-join the ids already answered before sending.
+must write the response table before reading it (see :func:`materialize`). A task that
+runs again resends its requests, so delivery is at-least-once: :func:`deliver` stores the
+answers round by round and skips requests that have one.
 
 A *transport* is a picklable callable. For GET it takes a url and returns
 ``(status, body)``; for POST it takes ``(url, body)`` and returns ``(status, body)``.
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 PAGE_SCHEMA = ("url string, status int, body string, error string, attempts int, "
                "fetched_at timestamp_ntz")
-RESPONSE_SCHEMA = ("request_id string, status int, body string, error string, "
+RESPONSE_SCHEMA = ("response_id bigint, request_id string, request_kind string, "
+                   "request_key string, status int, body string, error string, "
                    "received_at timestamp_ntz")
 
 
@@ -93,7 +94,7 @@ def fetch_pages(urls: DataFrame, transport: Callable[[str], tuple[int, str]] = h
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for pdf in batches:
+            for pdf in parts(batches):
                 got = list(pool.map(
                     lambda u: _get_with_retries(transport, u, attempts, delay,
                                                 retry_statuses), pdf["url"]))
@@ -112,13 +113,19 @@ def fetch_pages(urls: DataFrame, transport: Callable[[str], tuple[int, str]] = h
 def post_requests(requests: DataFrame, url: str,
                   transport: Callable[[str, str], tuple[int, str]] = http_post_json,
                   partitions: int | None = None, concurrency: int = 4) -> DataFrame:
-    """POST one JSON ``body`` per ``request_id`` and keep the answer. No automatic retry:
-    a resubmission is not harmless, so failures are recorded for the caller to decide."""
-    reqs = requests.select("request_id", "body")
+    """POST one ``body`` per ``request_id``, as it is, and keep the answer.
+
+    The answers have the columns of the table of service answers and can be used in its
+    place; ``request_kind`` and ``request_key`` come from the requests (without a key the
+    id is the key). No automatic retry: a resubmission is not harmless, so failures are
+    recorded for the caller to decide."""
+    optional = {"request_kind": F.lit(None).cast("string"), "request_key": F.col("request_id")}
+    reqs = requests.select("request_id", "body", *[
+        F.col(c) if c in requests.columns else v.alias(c) for c, v in optional.items()])
     if partitions:
         reqs = reqs.repartition(partitions, "request_id")
 
-    def send(rid: str, body: str):
+    def send(body: str):
         try:
             status, answer = transport(url, body)
             return status, answer, None
@@ -127,17 +134,27 @@ def post_requests(requests: DataFrame, url: str,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for pdf in batches:
-                got = list(pool.map(send, pdf["request_id"], pdf["body"]))
+            for pdf in parts(batches):
+                got = list(pool.map(send, pdf["body"]))
                 yield pd.DataFrame({
                     "request_id": pdf["request_id"],
+                    "request_kind": pdf["request_kind"],
+                    "request_key": pdf["request_key"],
                     "status": pd.array([g[0] for g in got], dtype="Int32"),
                     "body": [g[1] for g in got],
                     "error": [g[2] for g in got],
                     "received_at": [_now()] * len(got),
                 })
 
-    return reqs.mapInPandas(run, RESPONSE_SCHEMA)
+    sent = reqs.mapInPandas(run, RESPONSE_SCHEMA.removeprefix("response_id bigint, "))
+    return sent.select(F.xxhash64("request_id", "received_at").alias("response_id"), "*")
+
+
+def parts(batches: Iterator[pd.DataFrame], rows: int = 200) -> Iterator[pd.DataFrame]:
+    """Smaller pieces of the batches, so that few answers are held at a time."""
+    for pdf in batches:
+        for start in range(0, len(pdf), rows):
+            yield pdf.iloc[start:start + rows].reset_index(drop=True)
 
 
 def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -148,12 +165,14 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 def deliver(requests: DataFrame, url: str, responses_path: str,
             transport: Callable[[str, str], tuple[int, str]] = http_post_json,
-            partitions: int | None = None, concurrency: int = 4) -> DataFrame:
+            partitions: int | None = None, concurrency: int = 4, round_size: int = 5000
+            ) -> DataFrame:
     """Send each request whose ``request_id`` has no stored answer yet, append the answers
     to the response table at ``responses_path`` and return the whole table.
 
-    The response table is the record of what was sent: a rerun after a stop sends only
-    what is still unanswered, and the answers are written before anyone reads them."""
+    Requests go out in rounds of about ``round_size``, and each round's answers are stored
+    before the next begins. A rerun after a stop sends only what has no stored answer, so
+    at most one round is sent twice."""
     from pyspark.errors import AnalysisException
     spark = requests.sparkSession
     try:
@@ -161,7 +180,10 @@ def deliver(requests: DataFrame, url: str, responses_path: str,
             "request_id")
     except AnalysisException:
         answered = spark.createDataFrame([], "request_id string")
-    todo = requests.join(answered, "request_id", "left_anti")
-    post_requests(todo, url, transport, partitions, concurrency).write.mode("append").parquet(
-        responses_path)
+    todo = requests.join(answered, "request_id", "left_anti").checkpoint()
+    rounds = max(1, -(-todo.count() // round_size))
+    for number in range(rounds):
+        now = todo.filter(F.pmod(F.xxhash64("request_id"), F.lit(rounds)) == number)
+        post_requests(now, url, transport, partitions, concurrency).write.mode("append").parquet(
+            responses_path)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from facturaflow.functions import documents as docs
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
+from facturaflow.operators.remote import deliver
 from facturaflow.session import scratch_path
 from facturaflow.sources.tables import Tables, write_back
 
@@ -348,8 +349,58 @@ def build_requests(invoices: DataFrame, companies: DataFrame, api_keys: DataFram
     return R.union_all([receipt, queue, email, key_check, stored])
 
 
+# ---------------------------------------------------------------- delivery
+
+def due_requests(invoices: DataFrame, companies: DataFrame, responses: DataFrame) -> DataFrame:
+    """Receipt, queue-release and resubmission requests without a successful answer.
+
+    One row per kind and key with the ``body`` to send, which the lowest invoice id
+    supplies, how many ``invoices`` share it and how many ``earlier_answers`` there are.
+    """
+    keyed = R.filter_state(invoices).filter("cufe is not null and cufe <> ''")
+    kind = lambda df, name, key, body: df.select(
+        F.lit(name).alias("request_kind"), key.alias("request_key"), "invoice_id", body.alias("body"))
+    receipts = R.join_company(R.filter_missing_receipt(keyed).select("invoice_id", "company_id", "cufe"),
+                              companies)
+    rows = R.union_all([
+        kind(receipts, "receipt", K.prefixed_key("cufe"), docs.receipt_request("company_code", "cufe")),
+        kind(keyed.filter("queue_state = 3"), "queue", F.col("cufe"), docs.queue_request("cufe", "tenant_id")),
+        kind(keyed.filter(F.col("response_code") == docs.CODE_UNEXPECTED_ENVIRONMENT), "submission",
+             F.col("cufe"), F.col("payload"))])
+    asked = rows.groupBy("request_kind", "request_key").agg(
+        F.min("invoice_id").alias("invoice_id"), F.count(F.lit(1)).alias("invoices"),
+        F.min_by("body", "invoice_id").alias("body"))
+    code = docs.json_field(docs.parse("body"), "$.Data[0].gResProc.dCodRes", "string")
+    success = (F.when(F.col("request_kind") == "submission", code.isin(docs.CODE_PROCESSED, docs.CODE_QUEUED))
+               .otherwise(docs.ack_ok("request_kind", "status", "body")))
+    answers = (responses.filter(F.col("request_kind").isin("receipt", "queue", "submission"))
+               .select("request_kind", "request_key", "received_at", "response_id",
+                       F.coalesce(success, F.lit(False)).alias("success"))
+               .groupBy("request_kind", "request_key")
+               .agg(F.max_by("success", F.struct("received_at", "response_id")).alias("settled"),
+                    F.count(F.lit(1)).alias("earlier_answers")))
+    return (asked.join(answers, ["request_kind", "request_key"], "left")
+            .filter(~F.coalesce("settled", F.lit(False)))
+            .select("request_kind", "request_key", "invoice_id", "invoices",
+                    F.coalesce("earlier_answers", F.lit(0)).alias("earlier_answers"), "body"))
+
+
+def deliver_due_requests(due: DataFrame, url: str, responses_path: str, run: str, **options) -> DataFrame:
+    """Send ``due`` requests and store the answers; ``run`` names this run, so that it can
+    be resumed and a later run may ask again. ``options`` go to
+    :func:`facturaflow.operators.remote.deliver`, whose table is returned."""
+    name = F.concat_ws("/", F.lit(run), "request_kind", "request_key")
+    return deliver(due.withColumn("request_id", name), url, responses_path, **options)
+
+
 # ---------------------------------------------------------------- queries over a folder
 
+def due_requests_query(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that the next delivery sends."""
+    t = Tables(spark, root)
+    return due_requests(t.invoices, t.companies, t.service_responses).drop("body")
+
+
 RESUBMIT_COMPANY = "CO-0000000001"
 RESUBMIT_YEAR, RESUBMIT_MONTH = 2025, 6
 
@@ -468,6 +519,26 @@ def validate_taxpayers_query(spark: SparkSession, root: str, out: str | None = N
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+DUE_REQUESTS_SQL = """
+WITH keyed AS (SELECT * FROM invoices WHERE active AND cufe <> ''), asked AS (
+  SELECT 'receipt' AS request_kind, 'FE' || cufe AS request_key, invoice_id FROM keyed
+  WHERE response_code = '0920' AND receipt IS NULL AND notification IS NULL
+    AND company_id IN (SELECT company_id FROM companies)
+  UNION ALL SELECT 'queue', cufe, invoice_id FROM keyed WHERE queue_state = 3
+  UNION ALL SELECT 'submission', cufe, invoice_id FROM keyed WHERE response_code = '0141'), answers AS (
+  SELECT request_kind, request_key, status, CASE WHEN json_valid(body) THEN body END AS body,
+         count(*) OVER (PARTITION BY request_kind, request_key) AS earlier_answers,
+         row_number() OVER (PARTITION BY request_kind, request_key
+                            ORDER BY received_at DESC, response_id DESC) AS n FROM service_responses)
+SELECT request_kind, request_key, min(invoice_id) AS invoice_id, count(*) AS invoices,
+       coalesce(any_value(earlier_answers), 0) AS earlier_answers
+FROM asked LEFT JOIN (SELECT * FROM answers WHERE n = 1) USING (request_kind, request_key)
+WHERE NOT coalesce(CASE request_kind
+    WHEN 'receipt' THEN status = 200
+    WHEN 'queue' THEN status = 200 AND CAST(json_extract(body, '$.proccesResul') AS VARCHAR) = 'true'
+    ELSE json_extract_string(body, '$.Data[0].gResProc.dCodRes') IN ('0920', '0260') END, false)
+GROUP BY request_kind, request_key"""
+
 def latest_answers_sql(kind: str) -> str:
     return f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_key
                   ORDER BY received_at DESC, response_id DESC) AS rn

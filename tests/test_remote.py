@@ -66,3 +66,36 @@ def test_deliver_sends_each_request_once(spark, tmp_path):
     second = deliver(more, "http://svc.invalid", path, make_post())
     assert first.count() == 2
     assert sorted(r.request_id for r in second.collect()) == ["r1", "r2", "r3"]
+
+
+def test_notes_go_from_request_to_new_state(spark, tmp_path):
+    """Stored answers can be classified like recorded ones, and a stop costs no request twice."""
+    from facturaflow.operators.remote import deliver
+    from facturaflow.plans import submit
+    notes = spark.createDataFrame([(i, f"K{i}", "{}", "NO", None) for i in range(6)],
+                                  "note_id long, cufe string, payload string, state string, response string")
+    requests = notes.selectExpr("concat('run/', cufe) request_id", "payload body",
+                                "'submission' request_kind", "cufe request_key")
+    log = tmp_path / "sent"
+    log.mkdir()
+
+    def post(allowed):
+        def send(url, body):
+            import os
+            import uuid
+            if len(os.listdir(log)) >= allowed:
+                os._exit(1)  # the worker dies in the middle of the run
+            (log / uuid.uuid4().hex).touch()
+            return 200, '{"Data":[{"gResProc":{"dCodRes":"0920"},"xProtFe":[]}]}'
+        return send
+
+    path, options = str(tmp_path / "answers"), {"round_size": 1, "partitions": 1, "concurrency": 1}
+    try:
+        deliver(requests, "http://svc.invalid", path, post(3), **options)
+    except Exception:
+        pass
+    answers = deliver(requests, "http://svc.invalid", path, post(100), **options)
+    assert answers.count() == 6
+    assert len(list(log.iterdir())) <= 8
+    changes = submit.submit_credit_notes(notes, answers)
+    assert {r.state for r in submit.apply_note_changes(notes, changes).collect()} == {"SI"}
