@@ -231,10 +231,11 @@ def text_classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame
                               "key long, class_id long, class_key long, n_links long")
                 .withColumnRenamed("key", "of_key").checkpoint())
     linked = F.col("class_key").isNotNull()
+    # stored, so that the join with all rows is planned afresh and can split a much copied text
     return firsts.join(verified, "of_key", "left").select(
         "of_key", F.when(linked, F.col("class_id")).otherwise(F.col("of_id")).alias("class_id"),
         F.coalesce("class_key", "of_key").alias("class_key"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links")).checkpoint()
 
 
 def keyed(documents: DataFrame) -> DataFrame:
