@@ -268,31 +268,27 @@ def assign_positions(df: DataFrame, order_by: Sequence[str], partitions: int | N
                      position: str = "position") -> DataFrame:
     """Zero-based position of every row in a total order, without a one-task window.
 
-    Rows are range-partitioned on the order, numbered within each range, and shifted by
-    the number of rows in the ranges before. The range bounds are sampled once and the
-    partitioned rows checkpointed, so counts and ranks are taken from the same split
-    even when a task is retried. ``order_by`` should end with a unique column.
+    Rows are range-partitioned on the order, sorted and numbered within each range, and
+    shifted by the number of rows in the ranges before. The numbered rows are checkpointed
+    once, so counts and numbers come from the same split even when a task is retried.
+    ``order_by`` should end with a unique column.
     """
     spark = df.sparkSession
     from facturaflow.session import checkpoint_root
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _cols(order_by)
-    ranged = (df.repartitionByRange(n, *[o.asc_nulls_first() for o in order])
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    order = [o.asc_nulls_first() for o in _cols(order_by)]
+    # the generated id is the partition's number above 33 bits of the row's number in it
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True))
+    part = F.shiftright("_id", 33).alias("_part")
+    counts = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: a bounded table, safe to order in one task.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    offsets = F.broadcast(offsets.fillna(0, subset=["_offset"]))
-    within = Window.partitionBy("_part").orderBy(*[o.asc_nulls_first() for o in order])
-    return (ranged.withColumn("_rank", F.row_number().over(within))
-            .join(offsets, "_part")
-            .withColumn(position, (F.col("_offset") + F.col("_rank") - 1).cast("bigint"))
-            .drop("_part", "_rank", "_offset"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    return (ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(position, F.col("_offset") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_part", "_id", "_offset"))
 
 
 def assign_batches(df: DataFrame, size: int, order_by: Sequence[str],

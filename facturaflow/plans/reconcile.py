@@ -76,7 +76,9 @@ def reconcile_worklist(worklist: DataFrame, invoices: DataFrame, pages: DataFram
                .agg(*[F.max(c).alias(f"_wl_{c}") for c in
                       ("resolution", "response_code", "auth_protocol", "amount")])
                .withColumn("bare_key", K.bare_key("cufe")))
-    inv = invoices.withColumn("xml_protocol", docs.xml_protocol("pac_response"))
+    # processed invoices keep their stored protocol, so their XML is not parsed
+    processed = F.coalesce(F.col("response_code") == docs.CODE_PROCESSED, F.lit(False))
+    inv = invoices.withColumn("xml_protocol", F.when(~processed, docs.xml_protocol("pac_response")))
     best = best_invoice_per_key(inv, pending).withColumnRenamed("cufe", "bare_key")
     matched = pending.join(best, "bare_key", "left")
     verdict = verify_with_fallback(matched, pages, key="bare_key", qr="qr_url",
@@ -148,7 +150,7 @@ def audit_period(period_invoices: DataFrame, pages: DataFrame,
     if "validated" in cand.columns:
         cand = cand.filter(~F.coalesce(F.col("validated"), F.lit(False)))
     verdict = verify_with_fallback(cand.select("invoice_id", "cufe", "qr_url"), pages,
-                                   base_url=base_url)
+                                   base_url=base_url, materialize=True)
     return (verdict.filter(F.col("registered").isNotNull())
             .select("invoice_id", F.lit(True).alias("validated"), "registered", "qr_used"))
 
@@ -170,7 +172,8 @@ def promote_queued(invoices: DataFrame, pages: DataFrame,
             .select("invoice_id", "cufe", "qr_url", protocol.alias("_protocol"),
                     source.alias("_source")))
     verdict = verify_with_fallback(cand, pages, qr_profile="extended",
-                                   lookup_profile="basic", base_url=base_url)
+                                   lookup_profile="basic", base_url=base_url,
+                                   materialize=True)
     registered = verdict.filter(F.col("registered") == F.lit(True))
     changes = registered.filter(F.col("_protocol").isNotNull()).select(
         "invoice_id",
@@ -198,7 +201,8 @@ def deactivate_unregistered(keys: DataFrame, invoices: DataFrame, pages: DataFra
               .select(K.bare_key(key).alias("cufe")).distinct())
     active = R.filter_state(invoices).select("invoice_id", "cufe").join(
         listed, "cufe", "left_semi")
-    checked = verify_keys(active, pages, key="cufe", profile="basic", base_url=base_url)
+    checked = verify_keys(active, pages, key="cufe", profile="basic", base_url=base_url,
+                          materialize=True)
     return (checked.filter(F.col("registered") == F.lit(False))
             .select("invoice_id", "cufe", F.lit(False).alias("active")))
 

@@ -32,8 +32,12 @@ def answers(responses: DataFrame, kind: str) -> DataFrame:
             .select("request_key", "status", "body", "response_id"))
 
 
-def _answer_for(df: DataFrame, responses: DataFrame, kind: str, key) -> DataFrame:
-    """Left join each row to the latest answer whose request key equals ``key``."""
+def _answer_for(df: DataFrame, responses: DataFrame, kind: str, key, body: bool = True) -> DataFrame:
+    """Left join each row to the latest answer whose request key equals ``key``.
+
+    Without ``body`` the answers' texts are not read, let alone shuffled."""
+    if not body:
+        responses = responses.withColumn("body", F.lit(None).cast("string"))
     a = answers(responses, kind).select(
         F.col("request_key").alias("_rk"), F.col("status").alias("answer_status"),
         F.col("body").alias("answer_body"), F.col("response_id").alias("answer_id"))
@@ -260,7 +264,7 @@ def request_receipts(invoices: DataFrame, companies: DataFrame, responses: DataF
                            .filter(F.col("cufe").isNotNull())
                            .select("invoice_id", "company_id", "cufe"), companies))
     reqs = rows.withColumn("request", docs.receipt_request("company_code", "cufe"))
-    out = _answer_for(reqs, responses, "receipt", K.prefixed_key("cufe"))
+    out = _answer_for(reqs, responses, "receipt", K.prefixed_key("cufe"), body=False)
     ack = F.when(F.col("answer_id").isNotNull(),
                  F.coalesce(F.col("answer_status") == 200, F.lit(False)))
     return out.select("invoice_id", "company_code", "request", ack.alias("acknowledged"))
@@ -278,7 +282,7 @@ def resend_emails(keys: DataFrame, invoices: DataFrame, responses: DataFrame,
                     docs.email_channels("payload").alias("channels")))
     reqs = rows.withColumn("request", docs.email_request("invoice_id", "company_code",
                                                          "channels"))
-    out = _answer_for(reqs, responses, "email", "cufe")
+    out = _answer_for(reqs, responses, "email", "cufe", body=False)
     ack = F.when(F.col("answer_id").isNotNull(),
                  F.coalesce(F.col("answer_status") == 200, F.lit(False)))
     return out.select("invoice_id", "company_code", "channels", "request",
