@@ -19,6 +19,7 @@ def all_sql() -> dict[str, str]:
         "find_unbooked_documents": recovery.FIND_UNBOOKED_DOCUMENTS_SQL,
         "settle_resubmitted_invoices": recovery.SETTLE_RESUBMITTED_INVOICES_SQL,
         "deliver_due_requests": submit.DUE_REQUESTS_SQL,
+        "stream_unconfirmed_invoices": jobs.STREAM_UNCONFIRMED_INVOICES_SQL,
         "fetch_missing_pages": recovery.MISSING_PAGES_SQL,
         "reconcile_worklist": reconcile.RECONCILE_WORKLIST_SQL,
         "snapshot_key_counts": reconcile.SNAPSHOT_KEY_COUNTS_SQL,

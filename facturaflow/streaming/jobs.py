@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturaflow.functions import documents as docs
+from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
 from facturaflow.plans.reconcile import (RECONCILE_WORKLIST_SQL, pending_worklist,
                                          reconcile_worklist)
@@ -316,6 +317,53 @@ def stream_daily_outcomes_query(spark: SparkSession, root: str,
                           scratch_path(spark, "daily_outcomes_checkpoint"))
 
 
+# ---------------------------------------------------------------- unconfirmed invoices
+
+AWAITING = ("invoice_id string, tenant_id int, cufe string, created_at timestamp_ntz, "
+            "due_at timestamp_ntz, urls array<string>")
+CONFIRMING = "url string, fetched_at timestamp_ntz"
+
+
+def unconfirmed_invoices(spark: SparkSession, invoices: DataFrame, pages: DataFrame, out: str,
+                         checkpoint: str, days: int = 30) -> DataFrame:
+    """Active invoices that no portal page has confirmed within ``days`` of their creation.
+
+    Both streams are reduced to a few columns and kept under ``out``, each row once however
+    often a run restarts. Every run then replaces the table of flagged invoices there, so a
+    page that arrives late withdraws a flag. Invoices are flagged once the newest page is
+    later than their due time."""
+    due = F.col("created_at") + F.make_dt_interval(F.lit(days))
+    awaiting = R.filter_state(invoices).filter("cufe is not null").select(
+        "invoice_id", "tenant_id", "cufe", "created_at", due.alias("due_at"),
+        F.array_distinct(F.array_compact(F.array("qr_url", K.lookup_url("cufe")))).alias("urls"))
+    flags = docs.page_flags("body")
+    confirms = (F.col("status") == 200) & flags["basic"] & ~flags["not_found"]
+
+    def keep_pages(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.filter(confirms).select("url", "fetched_at").distinct(), f"{out}/pages", batch_id)
+        write_batch(batch.agg(F.max("fetched_at").alias("newest")), f"{out}/newest", batch_id)
+
+    run_available(awaiting, f"{checkpoint}/invoices",
+                  lambda batch, batch_id: write_batch(batch, f"{out}/invoices", batch_id))
+    run_available(pages.select("url", "status", "body", "fetched_at"), f"{checkpoint}/pages", keep_pages)
+
+    newest = read_batches(spark, f"{out}/newest", "newest timestamp_ntz").agg(F.max("newest")).first()[0]
+    asked = read_batches(spark, f"{out}/invoices", AWAITING).drop(BATCH)
+    asked = asked.filter(F.col("due_at") < (F.lit(None) if newest is None else K.ntz_literal(newest)))
+    confirmed = (asked.select("invoice_id", "created_at", "due_at", F.explode("urls").alias("url"))
+                 .join(read_batches(spark, f"{out}/pages", CONFIRMING), "url")
+                 .filter("fetched_at between created_at and due_at").select("invoice_id"))
+    (asked.join(confirmed, "invoice_id", "left_anti").select("invoice_id", "tenant_id", "cufe", "due_at")
+     .write.mode("overwrite").parquet(f"{out}/flagged"))
+    return spark.read.parquet(f"{out}/flagged")
+
+
+def stream_unconfirmed_invoices_query(spark: SparkSession, root: str) -> DataFrame:
+    return unconfirmed_invoices(spark, stream_table(spark, root, "invoices"),
+                                stream_table(spark, root, "portal_pages"),
+                                scratch_path(spark, "unconfirmed"), scratch_path(spark, "unconfirmed_checkpoint"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # A stream's final result equals its batch counterpart over the whole table.
 
@@ -361,3 +409,17 @@ FROM invoices GROUP BY tenant_id, CAST(created_at AS DATE), response_code
 # Each number is validated once, however often it arrives.
 RESUME_TAXPAYER_STREAM_SQL = taxpayer_ledger_sql(
     "(SELECT DISTINCT ruc FROM companies WHERE ruc IS NOT NULL)")
+
+STREAM_UNCONFIRMED_INVOICES_SQL = """
+WITH due AS (
+  SELECT *, created_at + INTERVAL 30 DAY AS due_at,
+         'https://portal.example.invalid/consultas/FacturasPorCUFE?chFE=FE' || cufe AS lookup
+  FROM invoices WHERE active AND cufe IS NOT NULL), shown AS (
+  SELECT url, fetched_at FROM portal_pages
+  WHERE status = 200 AND (strpos(body, 'FACTURA') > 0 OR strpos(body, 'NOTA') > 0)
+    AND strpos(body, 'CUFE, digestValue o Ambiente inexistente.') = 0), confirmed AS (
+  SELECT invoice_id FROM due JOIN shown ON url = qr_url WHERE fetched_at BETWEEN created_at AND due_at
+  UNION SELECT invoice_id FROM due JOIN shown ON url = lookup WHERE fetched_at BETWEEN created_at AND due_at)
+SELECT invoice_id, tenant_id, cufe, due_at FROM due
+WHERE due_at < (SELECT max(fetched_at) FROM portal_pages)
+  AND invoice_id NOT IN (SELECT invoice_id FROM confirmed)"""

@@ -161,3 +161,29 @@ def test_keys_without_an_answer_are_tried_again_by_the_next_run(spark, tmp_path)
     assert run(500) == ["K1"]
     assert run(200) == ["K1", "K2"]
     assert run(200) == ["K1", "K2"]
+
+
+def test_late_page_withdraws_the_flag(spark, tmp_path):
+    """Made-up invoices and pages that arrive over three runs with one checkpoint."""
+    def add(name, n, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name / str(n)))
+
+    invoice = "invoice_id string, tenant_id int, cufe string, qr_url string, active boolean, created string"
+    page = "url string, status int, body string, fetched string"
+    add("i", 1, [("A", 1, "KA", "http://a", True, "2026-01-01"), ("B", 1, "KB", None, True, "2026-03-01")], invoice)
+    add("p", 1, [("http://x", 500, None, "2026-02-15")], page)
+
+    def run():
+        def stream(name, schema, time, column):
+            rows = spark.readStream.schema(schema).parquet(str(tmp_path / name / "*"))
+            return rows.withColumn(column, F.col(time).cast("timestamp_ntz"))
+        return sorted(r.invoice_id for r in jobs.unconfirmed_invoices(
+            spark, stream("i", invoice, "created", "created_at"), stream("p", page, "fetched", "fetched_at"),
+            str(tmp_path / "out"), str(tmp_path / "check")).collect())
+
+    assert run() == ["A"]
+    add("p", 2, [("http://a", 200, "FACTURA", "2026-01-05")], page)
+    assert run() == []
+    add("p", 3, [("http://x", 200, "", "2026-05-01")], page)
+    assert run() == ["B"]
+    assert run() == ["B"]
