@@ -189,6 +189,21 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     assert url_lists.judge_captures(captures, entries.limit(0)).filter("not allowed").count() == 0
 
 
+def test_pipeline_keeps_one_of_a_document_and_its_copies(spark):
+    rng = random.Random(6)
+    body = "\n".join(R.sentence(rng, 14) for _ in range(6))
+    texts = [f"Part one\n{body}\n---", f"Part one\n{body}\n---", f"Part two\n{body}\n---",
+             f"{R.sentence(rng, 14)}\nPart two\n{body[:200]}"]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_similar_documents):
+        docs = stage(spark, docs, "")
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert left.keys() == {0, 3} and left[0] == texts[0]
+    # a line that only a dropped copy had before is not lost
+    assert "Part two" in left[3]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
