@@ -59,7 +59,7 @@ def test_repeated_lines_match_brute_force(spark):
         kept = []
         for line in (r.text or "").split("\n"):
             s = set(WORD.findall(line.lower()))
-            if len(s) >= 5:
+            if s:
                 hit = any(len(s & o) >= 0.8 * len(s | o) for o in seen)
                 seen.append(s)
                 if hit:
@@ -74,6 +74,15 @@ def test_repeated_lines_match_brute_force(spark):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows)
 
 
+def test_short_lines_are_removed_too(spark):
+    texts = ["All rights reserved.\nred green blue grey\n---", "all rights reserved\nfresh words\n---",
+             "red green blue grey pink\nred green blue\nNext", "next\nblue green red"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    # four of five words are a match, three of four are none
+    assert got == {0: texts[0], 1: "fresh words\n---", 2: "red green blue\nNext", 3: ""}
+
+
 def shingles(text):
     w = WORD.findall((text or "").lower())
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
