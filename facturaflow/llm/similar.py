@@ -25,8 +25,9 @@ from facturaflow.llm.words import mix, shingle_hashes
 SIMILARITY, RECALL = 0.8, 0.999
 #: Places in a signature, and levels of splits before documents are sent to buckets.
 PLACES, LEVELS = 64, 2
-#: Buckets above this size are split further where they are.
-BUCKET = 500
+#: Buckets above this size are split further where they are, in so many runs that a pair at
+#: the wanted similarity still meets with probability WITHIN.
+BUCKET, WITHIN = 500, 0.95
 #: Deviations of a signature's estimate that a candidate may lie below the similarity.
 DEVIATIONS = 3.5
 
@@ -56,13 +57,17 @@ def chosen(paths: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray
     return one, other, (dice >> np.uint64(32)) < np.uint64((1 / similarity - 1) * 2 ** 32)
 
 
-def runs_needed(similarity: float, recall: float) -> int:
-    """Runs after which a pair at ``similarity`` has met with probability ``recall``."""
+def runs_needed(similarity: float, recall: float, levels: int = LEVELS, within: float = WITHIN) -> int:
+    """Runs after which a pair at ``similarity`` has been found with probability ``recall``.
+
+    In each it must stay together for ``levels`` splits, and then be found in its bucket,
+    which happens with probability ``within``.
+    """
     second, meet = 1 / similarity - 1, 1.0
-    for _ in range(LEVELS):
+    for _ in range(levels):
         one = similarity * meet
         meet = (1 - second) * one + second * (1 - (1 - one) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - meet))
+    return math.ceil(math.log(1 - recall) / math.log(1 - meet * within)) if meet * within < 1 else 1
 
 
 def split(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray,
@@ -95,7 +100,23 @@ def gather(tokens: np.ndarray, least: float) -> np.ndarray:
 
 def search_bucket(path: int, keys: np.ndarray, tokens: np.ndarray, similarity: float,
                   least: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Links (key, key of its group's first row) within a bucket, splitting it while large."""
+    """Links (key, key of its group's first row) within a bucket.
+
+    A large one is split in several runs, the more the deeper its splits go.
+    """
+    links, run, depth = [], 0, 0
+    while run == 0 or run < runs_needed(similarity, WITHIN, depth, 1):
+        start = mix(np.array([path], np.uint64) + np.uint64(run))[0]
+        found, reached = search_once(start, keys, tokens, similarity, least)
+        if not reached:  # all rows were compared
+            return found
+        links, run, depth = links + found, run + 1, max(depth, reached)
+    return links
+
+
+def search_once(path: int, keys: np.ndarray, tokens: np.ndarray, similarity: float,
+                least: float) -> tuple[list[tuple[np.ndarray, np.ndarray]], int]:
+    """Links from one run of splits, which go on while parts are large, and their depth."""
     if len(keys) > BUCKET:
         paths, rows = split(np.full(len(keys), path, np.uint64), np.arange(len(keys)), tokens, similarity)
         order = np.argsort(paths, kind="stable")
@@ -104,10 +125,11 @@ def search_bucket(path: int, keys: np.ndarray, tokens: np.ndarray, similarity: f
         parts = [p for p in zip(paths[np.r_[0, cuts]], np.split(rows, cuts)) if len(p[1]) > 1]
         # if most stay together they are alike, and comparing them is cheap
         if max((len(r) for _, r in parts), default=0) < 0.5 * len(keys):
-            return [x for p, r in parts for x in search_bucket(p, keys[r], tokens[r], similarity, least)]
+            found = [search_once(p, keys[r], tokens[r], similarity, least) for p, r in parts]
+            return [x for links, _ in found for x in links], 1 + max((d for _, d in found), default=0)
     labels = gather(tokens, least)
     linked = labels != np.arange(len(labels))
-    return [(keys[linked], keys[labels[linked]])]
+    return [(keys[linked], keys[labels[linked]])], 0
 
 
 def candidate_links(texts: DataFrame, similarity: float, recall: float) -> DataFrame:

@@ -136,6 +136,24 @@ def test_search_reaches_its_recall_at_the_bound():
     assert met / pairs > 0.99
 
 
+def test_large_buckets_keep_their_recall(monkeypatch):
+    """Pairs in a bucket that is split many times are still found with the wanted probability."""
+    monkeypatch.setattr(similar, "BUCKET", 8)
+    rng = np.random.default_rng(1)
+    pairs, places, found, rounds = 400, similar.PLACES, 0, 10
+    for path in range(rounds):
+        # few different tokens, so that splits part the rows slowly
+        a = rng.integers(0, 4, (pairs, places)).astype(np.uint8)
+        b = a.copy()
+        for row in b:
+            row[rng.permutation(places)[:places // 5]] += 4
+        links = similar.search_bucket(np.uint64(path), np.arange(2 * pairs), np.concatenate([a, b]),
+                                      similar.SIMILARITY, 0.7 * places)
+        met = {(min(x), max(x)) for k, o in links for x in zip(k.tolist(), o.tolist())}
+        found += sum((i, i + pairs) in met for i in range(pairs))
+    assert found / (rounds * pairs) > similar.WITHIN - 0.02
+
+
 def test_fingerprints_of_documents_and_edits(spark):
     docs = R.documents(spark).filter("doc_id is not null and not (doc_id = 9 and lang = 'de')").distinct()
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), reverse=True)
