@@ -55,3 +55,9 @@ def groups(spark: SparkSession, per_partition: int = 4) -> int:
 def with_field(df: DataFrame, name: str, kind: str) -> StructType:
     """The schema of ``df`` with one more column."""
     return StructType(list(df.schema)).add(name, kind)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written and no longer needs."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
