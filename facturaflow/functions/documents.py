@@ -129,6 +129,13 @@ def parse(c: str | Column = "body") -> Column:
     return F.try_parse_json(_col(c))
 
 
+def parse_whole(c: str | Column = "body") -> Column:
+    """As :func:`parse`, but NULL also where more text follows a JSON value."""
+    # inside a list anything but white space after the value is an error or a second element
+    v = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    return F.when(json_field(v, "$[1]").isNull(), json_field(v, "$[0]"))
+
+
 def json_field(v: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_)
 
@@ -151,7 +158,7 @@ def submission_outcome(v: Column) -> Column:
 
 def submission_fields(body: str | Column = "body") -> dict[str, Column]:
     """Outcome, result code and message, and the key the service returned."""
-    v = parse(body)
+    v = parse_whole(body)
     outcome = submission_outcome(v)
     classified = outcome.isin(PROCESSED, QUEUED, UNKNOWN_CODE)
     return {

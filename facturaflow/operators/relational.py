@@ -333,18 +333,17 @@ def update_by_key(target: DataFrame, changes: DataFrame, on: Sequence[str] | str
                   ) -> DataFrame:
     """Set ``columns`` on every target row matching a change's key; never insert.
 
-    Changes are first made key-unique (the last by ``order_by`` wins), so the left join
-    keeps the target's row count. Matched rows take the change's values, NULL included.
+    Changes are first made key-unique (the last by ``order_by`` wins, or else the one with the
+    greatest values), so the left join keeps the target's row count. Matched rows take the change's values, NULL included.
     A column that the target lacks is an error.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if unknown := set(columns) - set(target.columns):
         raise ValueError(f"the target has no column {', '.join(sorted(unknown))}")
-    ch = changes.select(*keys, *columns)
-    if order_by is not None:
-        ch = last_write_wins(changes.select(*keys, *columns, *[
-            c for c in order_by if isinstance(c, str) and c not in keys and c not in columns]),
-            keys, order_by).select(*keys, *columns)
+    order_by = columns if order_by is None else order_by
+    ch = last_write_wins(changes.select(*keys, *columns, *[
+        c for c in order_by if isinstance(c, str) and c not in keys and c not in columns]),
+        keys, order_by).select(*keys, *columns)
     renamed = ch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in columns],
                         F.lit(True).alias("_hit"))
     joined = target.join(renamed, keys, "left")

@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,14 +113,17 @@ def fetch_pages(urls: DataFrame, transport: Callable[[str], tuple[int, str]] = h
 
 def post_requests(requests: DataFrame, url: str,
                   transport: Callable[[str, str], tuple[int, str]] = http_post_json,
-                  partitions: int | None = None, concurrency: int = 4) -> DataFrame:
+                  partitions: int | None = None, concurrency: int = 4, once: bool = False) -> DataFrame:
     """POST one ``body`` per ``request_id``, as it is, and keep the answer.
 
     The answers have the columns of the table of service answers and can be used in its
     place; ``request_kind`` and ``request_key`` come from the requests (without a key the
-    id is the key). No automatic retry: a resubmission is not harmless, so failures are
-    recorded for the caller to decide."""
-    optional = {"request_kind": F.lit(None).cast("string"), "request_key": F.col("request_id")}
+    id is the key). Requests may bring the ``response_id`` of their answer. No automatic
+    retry: a resubmission is not harmless, so failures are recorded for the caller to decide.
+    With ``once``, a task that Spark runs again sends nothing and gives no answers, as its
+    first run may have sent the requests; they must then be read without a shuffle."""
+    optional = {"request_kind": F.lit(None).cast("string"), "request_key": F.col("request_id"),
+                "response_id": F.lit(None).cast("bigint")}
     reqs = requests.select("request_id", "body", *[
         F.col(c) if c in requests.columns else v.alias(c) for c, v in optional.items()])
     if partitions:
@@ -133,10 +137,13 @@ def post_requests(requests: DataFrame, url: str,
             return None, None, f"{type(e).__name__}: {e}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if once and TaskContext.get().attemptNumber():
+            return
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in parts(batches):
                 got = list(pool.map(send, pdf["body"]))
                 yield pd.DataFrame({
+                    "response_id": pdf["response_id"].astype("Int64"),
                     "request_id": pdf["request_id"],
                     "request_kind": pdf["request_kind"],
                     "request_key": pdf["request_key"],
@@ -146,8 +153,8 @@ def post_requests(requests: DataFrame, url: str,
                     "received_at": [_now()] * len(got),
                 })
 
-    sent = reqs.mapInPandas(run, RESPONSE_SCHEMA.removeprefix("response_id bigint, "))
-    return sent.select(F.xxhash64("request_id", "received_at").alias("response_id"), "*")
+    return reqs.mapInPandas(run, RESPONSE_SCHEMA).withColumn(
+        "response_id", F.coalesce("response_id", F.xxhash64("request_id", "received_at")))
 
 
 def parts(batches: Iterator[pd.DataFrame], rows: int = 200) -> Iterator[pd.DataFrame]:

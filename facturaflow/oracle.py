@@ -6,13 +6,18 @@ compares the results as multisets of rows.
 
 from __future__ import annotations
 
-from facturaflow.plans import (billing, copy, reconcile, recovery, repair, report, selections, submit,
-                                verify)
+from facturaflow.plans import (billing, changes, copy, duplicates, reconcile, recovery, repair, report,
+                                selections, sends, submit, typed_keys, verify)
 from facturaflow.streaming import jobs
 
 
 def all_sql() -> dict[str, str]:
     return {
+        "find_duplicate_documents": duplicates.FIND_DUPLICATE_DOCUMENTS_SQL,
+        "apply_invoice_changes": changes.APPLY_INVOICE_CHANGES_SQL,
+        "refresh_outcome_report": changes.REFRESH_OUTCOME_REPORT_SQL,
+        "resolve_interrupted_sends": sends.RESOLVE_INTERRUPTED_SENDS_SQL,
+        "correct_mistyped_keys": typed_keys.CORRECT_MISTYPED_KEYS_SQL,
         "item_sales_by_month": billing.ITEM_SALES_BY_MONTH_SQL,
         "monthly_net_billing": billing.MONTHLY_NET_BILLING_SQL,
         "recover_missing_keys": recovery.RECOVER_MISSING_KEYS_SQL,

@@ -35,11 +35,16 @@ def month_of(column: str) -> Column:
 
 # ---------------------------------------------------------------- item sales
 
+#: A number as JSON writes it; a plain cast would also take texts such as NaN or 5d.
+JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?\s*$"
+
+
 def item_lines(payload: str = "payload") -> Column:
     """The payload's item lines as (item, quantity, price); fields that are absent or no
     numbers are NULL. NULL for a payload without a list or that is no JSON."""
     lines = docs.json_field(docs.parse(payload), "$.gItem", "array<variant>")
-    number = lambda line, name: docs.json_field(line, name, "string").try_cast("double")
+    text = lambda line, name: docs.json_field(line, name, "string")
+    number = lambda line, name: F.when(text(line, name).rlike(JSON_NUMBER), text(line, name).try_cast("double"))
     return F.transform(lines, lambda line: F.struct(
         docs.json_field(line, "$.dDescProd", "string").alias("item"),
         number(line, "$.dCantCodInt").alias("quantity"), number(line, "$.dPrUnit").alias("price")))

@@ -17,6 +17,7 @@ from facturaflow.operators import relational as R
 from facturaflow.operators.verification import verify_keys, verify_with_fallback
 from facturaflow.plans.verify import fallback_sql
 from facturaflow.session import scratch_path
+from facturaflow.sources.stored import write_changed_months
 from facturaflow.sources.tables import Tables, write_back
 
 RESULT_COLUMNS = ["validated", "url", "registered", "qr_used", "in_ledger", "resolution",
@@ -247,7 +248,7 @@ def promote_queued_query(spark: SparkSession, root: str, out: str | None = None)
     out = out or scratch_path(spark, "promote_queued")
     changes, missing = promote_queued(t.invoices, t.portal_pages)
     missing.write.parquet(f"{out}/without_protocol")
-    return write_back(t.invoices, changes, apply_promotion, out)
+    return write_changed_months(t.invoices, changes, apply_promotion, out)
 
 
 def deactivate_unregistered_query(spark: SparkSession, root: str, out: str | None = None
@@ -255,7 +256,7 @@ def deactivate_unregistered_query(spark: SparkSession, root: str, out: str | Non
     """Soft-delete the listed invoices that the portal lacks in the invoice table."""
     t = Tables(spark, root)
     changes = deactivate_unregistered(t.worklist.select("cufe"), t.invoices, t.portal_pages)
-    return write_back(t.invoices, changes, apply_deactivation, out)
+    return write_changed_months(t.invoices, changes, apply_deactivation, out)
 
 
 def reconcile_protocol_query(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,8 @@ from facturaflow.operators import relational as R
 from facturaflow.operators.remote import fetch_pages
 from facturaflow.operators.verification import latest_pages
 from facturaflow.session import scratch_path
-from facturaflow.sources.tables import Tables, write_back
+from facturaflow.sources.stored import write_changed_months
+from facturaflow.sources.tables import Tables
 
 
 def key_in_url(url: str) -> Column:
@@ -154,7 +155,7 @@ def fetch_missing_pages(spark: SparkSession, invoices: DataFrame, page_table: st
 def recover_missing_keys_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Recover missing keys and write them back to the invoices."""
     invoices = Tables(spark, root).invoices
-    return write_back(invoices, recover_missing_keys(invoices), apply_recovered_keys, out)
+    return write_changed_months(invoices, recover_missing_keys(invoices), apply_recovered_keys, out)
 
 
 def find_unbooked_documents_query(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +169,7 @@ def settle_resubmitted_invoices_query(spark: SparkSession, root: str, out: str |
     t = Tables(spark, root)
     out = out or scratch_path(spark, "settle_resubmitted")
     accepted_without_protocol(t.invoices, t.service_responses).write.parquet(f"{out}/without_protocol")
-    return write_back(t.invoices, settle_resubmitted_invoices(t.invoices, t.service_responses),
+    return write_changed_months(t.invoices, settle_resubmitted_invoices(t.invoices, t.service_responses),
                       apply_settlement, out)
 
 

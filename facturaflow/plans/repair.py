@@ -6,12 +6,13 @@ keyed update to produce a new snapshot. Re-running them changes nothing further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
-from facturaflow.sources.tables import Tables, write_back
+from facturaflow.sources.stored import write_changed_months
+from facturaflow.sources.tables import Tables
 
 BACKFILL_COLUMNS = ["issued_at", "issuer_ruc", "environment", "issuing_type"]
 
@@ -26,19 +27,30 @@ def decode_keys(invoices: DataFrame) -> DataFrame:
         K.key_environment("cufe").alias("environment"))
 
 
+def key_field_values() -> dict[str, Column]:
+    """Issue time, RUC, environment and issuing type from the raw date and the key.
+
+    Undecodable fields are NULL; an unparsable raw date falls back to the key's date, then
+    to creation time."""
+    return {"issued_at": K.resolve_issue_time(), "issuer_ruc": K.key_ruc("cufe"),
+            "environment": K.key_environment("cufe"), "issuing_type": K.key_issuing_type("cufe")}
+
+
 def backfill_key_fields(invoices: DataFrame) -> DataFrame:
-    """Change set for incomplete invoices: all four of issue time, RUC, environment and
-    issuing type, overwritten from the raw date and the key. Undecodable fields are
-    NULL; an unparsable raw date falls back to the key's date, then to creation time."""
+    """Change set for incomplete invoices: all four fields, overwritten."""
     return R.filter_incomplete(invoices).select(
-        "invoice_id",
-        K.resolve_issue_time().alias("issued_at"),
-        K.key_ruc("cufe").alias("issuer_ruc"),
-        K.key_environment("cufe").alias("environment"),
-        K.key_issuing_type("cufe").alias("issuing_type"))
+        "invoice_id", *[value.alias(name) for name, value in key_field_values().items()])
+
+
+def fill_key_fields(invoices: DataFrame) -> DataFrame:
+    """``invoices`` with the fields of incomplete ones filled in place, in the pass that reads them."""
+    fill = R.incomplete_condition()
+    return invoices.withColumns({
+        name: F.when(fill, value).otherwise(F.col(name)) for name, value in key_field_values().items()})
 
 
 def apply_backfill(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """``invoices`` with changes that were computed elsewhere, as by the backfill stream."""
     return R.update_by_key(invoices, changes, "invoice_id", BACKFILL_COLUMNS)
 
 
@@ -94,7 +106,8 @@ def price_load_status(price_log: DataFrame, file_log: DataFrame) -> DataFrame:
 def backfill_key_fields_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fill the key fields of incomplete invoices in the invoice table."""
     invoices = Tables(spark, root).invoices
-    return write_back(invoices, backfill_key_fields(invoices), apply_backfill, out)
+    return write_changed_months(invoices, backfill_key_fields(invoices),
+                                lambda months, _: fill_key_fields(months), out)
 
 
 def decode_keys_query(spark: SparkSession, root: str) -> DataFrame:

@@ -254,11 +254,12 @@ def approx_distinct_keys(invoices: DataFrame) -> DataFrame:
     """Approximate distinct keys per tenant and creation month, in one pass.
 
     A theta sketch of 4,096 entries is exact while a group has fewer keys, and has a
-    standard error of about 1.6% beyond.
+    standard error of about 1.6% beyond. It passes over the empty text, which is a key of
+    its own here; groups without any key have zero.
     """
-    return (invoices.filter(F.col("cufe").isNotNull())
-            .groupBy("tenant_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
-            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("cufe", 12)).alias("distinct_keys")))
+    empty = F.coalesce(F.max((F.col("cufe") == "").cast("bigint")), F.lit(0))
+    return (invoices.groupBy("tenant_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+            .agg((F.theta_sketch_estimate(F.theta_sketch_agg("cufe", 12)) + empty).alias("distinct_keys")))
 
 
 def approx_amount_quantiles(invoices: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from facturaflow.functions import documents as docs
 from facturaflow.functions import keys as K
 from facturaflow.operators import relational as R
-from facturaflow.operators.remote import deliver
 from facturaflow.session import scratch_path
 from facturaflow.sources.tables import Tables, write_back
 
@@ -389,14 +388,6 @@ def due_requests(invoices: DataFrame, companies: DataFrame, responses: DataFrame
                     F.coalesce("earlier_answers", F.lit(0)).alias("earlier_answers"), "body"))
 
 
-def deliver_due_requests(due: DataFrame, url: str, responses_path: str, run: str, **options) -> DataFrame:
-    """Send ``due`` requests and store the answers; ``run`` names this run, so that it can
-    be resumed and a later run may ask again. ``options`` go to
-    :func:`facturaflow.operators.remote.deliver`, whose table is returned."""
-    name = F.concat_ws("/", F.lit(run), "request_kind", "request_key")
-    return deliver(due.withColumn("request_id", name), url, responses_path, **options)
-
-
 # ---------------------------------------------------------------- queries over a folder
 
 def due_requests_query(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,13 @@ PRICE_LOG = ("log_id string, product_id string, active boolean, complete boolean
 FILE_LOG = ("log_id string, file_name string, active boolean, complete boolean, processed boolean, "
     "loaded_at timestamp_ntz")
 
+INVOICE_CHANGES = "change_id bigint, " + INVOICES
+
+SEND_LOG = ("send_id bigint, request_id bigint, request_kind string, request_key string, "
+    "sent_at timestamp_ntz, response_id bigint")
+
+TYPED_KEYS = ("entry_id bigint, typed string, typed_at timestamp_ntz")
+
 # Ledger files are all text.
 KEY_FILE = ("cufe string")
 FOUND_LEDGER = ("cufe string, qr string")
@@ -63,4 +70,7 @@ TABLES = {
     "product_codes": PRODUCT_CODES,
     "price_log": PRICE_LOG,
     "file_log": FILE_LOG,
+    "invoice_changes": INVOICE_CHANGES,
+    "send_log": SEND_LOG,
+    "typed_keys": TYPED_KEYS,
 }

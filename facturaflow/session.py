@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Answers that repeat a key are JSON all the same; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # POSTs are not idempotent: never run two copies of one task.
     "spark.speculation": "false",
     "spark.ui.enabled": "false",

@@ -210,10 +210,12 @@ TAXPAYER_LEDGER = ", ".join(f"{c} string" for c in LEDGER_COLUMNS)
 def validate_arriving_taxpayers(spark: SparkSession, taxpayers: DataFrame,
                                 responses: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Validate arriving taxpayer numbers; numbers already in a ledger are skipped, the
-    rest go to the affiliated / not-affiliated ledgers, or wait for the next run."""
+    rest go to the affiliated / not-affiliated ledgers, or wait for the next run. A number
+    that came with several types while it waited is asked about once."""
+    once = lambda rows: rows.groupBy("dRuc").agg(F.min("dTipoRuc").alias("dTipoRuc"))
     return answer_arriving(
         taxpayers, "dRuc", lambda batch: batch.select("dRuc", "dTipoRuc").dropDuplicates(["dRuc"]),
-        lambda todo: validate_taxpayers(todo, responses)[0], out, TAXPAYER_LEDGER, checkpoint).drop(BATCH)
+        lambda todo: validate_taxpayers(once(todo), responses)[0], out, TAXPAYER_LEDGER, checkpoint).drop(BATCH)
 
 
 def resume_taxpayer_stream_query(spark: SparkSession, root: str,

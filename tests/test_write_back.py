@@ -5,9 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from facturaflow import schemas
 from facturaflow.functions import documents as docs
 from facturaflow.operators import relational as R
 from facturaflow.plans import reconcile, recovery, repair, submit, verify
+from facturaflow.sources import stored
 from facturaflow.sources.tables import Tables
 
 
@@ -16,6 +18,26 @@ def tables(spark, data_dir):
     return Tables(spark, os.path.join(data_dir, "sf0.001"))
 
 
+def run_on_months(spark, data_dir, query, tmp_path):
+    """Run a job over all invoices and put the months that it rewrote into a stored table."""
+    stored.create_partitioned(Tables(spark, os.path.join(data_dir, "sf0.001")).invoices.withColumn("month", stored.month()),
+                              f"{tmp_path}/invoices", "month")
+    before = files(tmp_path / "invoices")
+    changes = query(spark, os.path.join(data_dir, "sf0.001"), out=f"{tmp_path}/out")
+    months = stored.read_partitioned(spark, f"{tmp_path}/out/table", schemas.INVOICES, "month")
+    stored.replace_partitions(months, f"{tmp_path}/invoices")
+    rewritten = {r.month for r in months.select("month").distinct().collect()}
+    after = files(tmp_path / "invoices")
+    assert (changes.count() > 0) == (len(rewritten) > 0)
+    assert {m for m in after if after[m] != before[m]} == {f"month={m}" for m in rewritten}
+    return changes, stored.read_partitioned(spark, f"{tmp_path}/invoices", schemas.INVOICES, "month").drop("month")
+
+
+def files(table):
+    """The data files of each partition."""
+    return {p.name: sorted(f.name for f in p.glob("part-*")) for p in table.glob("month=*")}
+
+
 def run(spark, data_dir, query, tmp_path):
     out = str(tmp_path / "out")
     changes = query(spark, os.path.join(data_dir, "sf0.001"), out=out)
@@ -42,7 +64,7 @@ def test_invoice_jobs_leave_nothing_to_a_second_run(spark, data_dir, tables, tmp
             (recovery.recover_missing_keys_query,
              lambda t: recovery.recover_missing_keys(t).filter("cufe is not null"))]
     for i, (query, again) in enumerate(jobs):
-        changes, table = run(spark, data_dir, query, tmp_path / str(i))
+        changes, table = run_on_months(spark, data_dir, query, tmp_path / str(i))
         assert table.count() == tables.invoices.count()
         assert again is None or again(table).count() == 0
 
