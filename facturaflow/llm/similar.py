@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturaflow.llm.components import components
 from facturaflow.llm.frames import groups, slices
 from facturaflow.llm.words import mix, shingle_hashes
+from facturaflow.operators.groups import linked_groups
 
 SIMILARITY, RECALL = 0.8, 0.999
 #: Places in a signature, and levels of splits before documents are sent to buckets.
@@ -243,12 +243,12 @@ def verify(group: pa.Table, similarity: float) -> pa.Table:
 
 def text_classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Class of each different text in ``rows`` (doc_id, key, text), one row per key."""
-    found = components(candidate_links(rows.select("key", "text"), similarity, recall))
+    found = linked_groups(candidate_links(rows.select("key", "text"), similarity, recall))
     firsts = rows.groupBy("key").agg(F.min("doc_id").alias("of_id")).withColumnRenamed("key", "of_key")
     # one row for each text in question; the join spreads by id, so copies don't pile up
     asked = firsts.join(found.withColumnRenamed("node", "of_key"), "of_key")
     texts = rows.join(asked, (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_id")))
-    verified = (texts.select("component", "doc_id", "key", "text").groupBy("component")
+    verified = (texts.select("group_id", "doc_id", "key", "text").groupBy("group_id")
                 .applyInArrow(lambda g: verify(g, similarity),
                               "key long, class_id long, class_key long, n_links long")
                 .withColumnRenamed("key", "of_key").checkpoint())
