@@ -3,6 +3,7 @@ and the number of groups that a shuffled step is split into."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,3 +62,13 @@ def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written and no longer needs."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of steps whose results are stored.
+
+    They do so once the driver's collectors find that no plan refers to them, which may
+    otherwise be long after the disk was needed.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
