@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturaflow.llm.frames import groups, slices
+from facturaflow.llm.frames import free_shuffles, groups, slices
 from facturaflow.llm.words import mix, shingle_hashes
 from facturaflow.operators.groups import linked_groups
 
@@ -254,10 +254,12 @@ def text_classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame
                 .withColumnRenamed("key", "of_key").checkpoint())
     linked = F.col("class_key").isNotNull()
     # stored, so that the join with all rows is planned afresh and can split a much copied text
-    return firsts.join(verified, "of_key", "left").select(
+    classes = firsts.join(verified, "of_key", "left").select(
         "of_key", F.when(linked, F.col("class_id")).otherwise(F.col("of_id")).alias("class_id"),
         F.coalesce("class_key", "of_key").alias("class_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links")).checkpoint()
+    free_shuffles(rows.sparkSession)
+    return classes
 
 
 def keyed(documents: DataFrame) -> DataFrame:
