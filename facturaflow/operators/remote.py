@@ -18,6 +18,8 @@ It may raise; the exception text is recorded and the row counts as failed.
 from __future__ import annotations
 
 import datetime as _dt
+import math
+import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -64,6 +66,42 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
+class Pace:
+    """Keeps the calls of all tasks of a job together within ``per_second``.
+
+    Time is cut into slots of one call each, and the slots are dealt to the tasks in turn. A
+    task knows its slots from the clock alone, so tasks need not talk to each other; the
+    machines' clocks should agree.
+    """
+
+    def __init__(self, per_second: float, tasks: int, number: int):
+        self.slot = 1.02 / per_second  # a little longer, as calls start late by some milliseconds
+        self.tasks, self.number = tasks, number % tasks
+        self.last, self.lock = -1, threading.Lock()
+
+    def wait(self) -> None:
+        """Return at the start of the task's next free slot."""
+        with self.lock:
+            first = max(math.ceil(time.time() / self.slot), self.last + 1)
+            self.last = first + (self.number - first) % self.tasks
+            due = self.last * self.slot
+        while (left := due - time.time()) > 0:
+            time.sleep(left)
+
+
+def paced(transport: Callable, per_second: float | None, tasks: int) -> Callable:
+    """``transport`` with its calls kept within this task's share of ``per_second``."""
+    if per_second is None:
+        return transport
+    pace = Pace(per_second, tasks, TaskContext.get().partitionId())
+
+    def call(*args):
+        pace.wait()
+        return transport(*args)
+
+    return call
+
+
 def _get_with_retries(transport, url, attempts, delay, retry_statuses):
     last_error, status, body = None, None, None
     for attempt in range(1, attempts + 1):
@@ -82,22 +120,27 @@ def _get_with_retries(transport, url, attempts, delay, retry_statuses):
 
 def fetch_pages(urls: DataFrame, transport: Callable[[str], tuple[int, str]] = http_get,
                 partitions: int | None = None, concurrency: int = 8, attempts: int = 3,
-                delay: float = 1.0, retry_statuses: tuple[int, ...] = (500, 502, 503, 504)
-                ) -> DataFrame:
+                delay: float = 1.0, retry_statuses: tuple[int, ...] = (500, 502, 503, 504),
+                per_second: float | None = None) -> DataFrame:
     """GET every distinct url once, retrying failed rows, as a page table.
 
+    With ``per_second`` all tasks together make no more calls than that, retries included.
+
     Output: ``url, status, body, error, attempts, fetched_at``. A transport error gives
     NULL status and the error text, so the verdict stays NULL and the key pending.
     """
     distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
+    if per_second is not None:
+        partitions = partitions or urls.sparkSession.sparkContext.defaultParallelism
     if partitions:
         distinct = distinct.repartition(partitions, "url")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        get = paced(transport, per_second, partitions)
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for pdf in parts(batches):
                 got = list(pool.map(
-                    lambda u: _get_with_retries(transport, u, attempts, delay,
+                    lambda u: _get_with_retries(get, u, attempts, delay,
                                                 retry_statuses), pdf["url"]))
                 yield pd.DataFrame({
                     "url": pdf["url"],

@@ -35,6 +35,29 @@ def scan_sql(spark: SparkSession, url: str, table_or_query: str,
     return reader.load()
 
 
+def scan_evenly(spark: SparkSession, url: str, table: str, column: str, num_partitions: int,
+                options: Mapping[str, str] | None = None, sample: float = 1.0) -> DataFrame:
+    """Read a table in ranges of a numeric ``column`` that hold about equally many rows each.
+
+    Ranges of equal width, as :func:`scan_sql` reads them, are uneven where values are
+    skewed. Here their bounds are quantiles of the column, which is read alone first, or of a
+    ``sample`` of it. Rows that share a value stay together, so a very common value still
+    makes one large range. Rows without a value are in the first range.
+    """
+    values = scan_sql(spark, url, f"SELECT {column} FROM {table}", options).toDF("value")
+    if sample < 1:
+        values = values.sample(sample, seed=1)
+    shares = [i / num_partitions for i in range(1, num_partitions)]
+    found = values.agg(F.percentile_approx("value", shares, 100_000)).first()[0] if shares else None
+    bounds = sorted(set(found or []))
+    if not bounds:
+        return scan_sql(spark, url, table, options)
+    ranges = [f"{column} < {bounds[0]} OR {column} IS NULL",
+              *[f"{column} >= {a} AND {column} < {b}" for a, b in zip(bounds, bounds[1:])],
+              f"{column} >= {bounds[-1]}"]
+    return spark.read.jdbc(url, table, predicates=ranges, properties=dict(options or {}))
+
+
 def scan_tenants(spark: SparkSession, sources: Sequence[Mapping], table: str,
                  options: Mapping[str, str] | None = None) -> DataFrame:
     """The same table from every tenant database, tagged with ``tenant_id``.

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from facturaflow import schemas
+from facturaflow.operators import relational as R
 from facturaflow.plans import changes as job
 from facturaflow.sources import stored
 
@@ -86,3 +87,17 @@ def test_refreshed_report_equals_a_full_count(spark, tmp_path):
     assert 0 < lines.count() < job.outcome_report(now).count()
     assert lines.filter("invoices_before = invoices_after and amount_before = amount_after").count() == 0
     assert job.report_changes(job.read_outcome_report(spark, report), now, invoice(spark, feed, "change_id long, ")).count() == 0
+
+
+def test_keys_are_looked_up_without_moving_the_invoices(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("string(id % 1000) as cufe", "id as invoice_id")
+    stored.create_keyed_table(rows, "keyed_invoices", f"file:{tmp_path}/keyed", buckets=8)
+    try:
+        table, keys = spark.table("keyed_invoices"), spark.range(50).selectExpr("string(id * 30) as bare_key")
+        found = R.lookup_keys(keys.hint("merge"), table)
+        assert sorted(found.collect()) == sorted(R.lookup_keys(keys, rows).collect()) and found.count() == 34 * 3
+        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+        assert plan(R.lookup_keys(keys.hint("merge"), table)).count("Exchange hashpartitioning") == 1
+        assert "Exchange" not in plan(table.groupBy("cufe").count())
+    finally:
+        spark.sql("drop table keyed_invoices")

@@ -41,3 +41,14 @@ def test_query_and_tenant_federation(spark):
     assert got == {3: 3, 9: 9}
     q = jdbc.scan_sql(spark, sources[1]["url"], "SELECT N FROM T WHERE N > 5", DRIVER)
     assert sorted(r.N for r in q.collect()) == [6, 7, 8]
+
+
+def test_even_ranges_of_a_skewed_column(spark):
+    u = url()
+    rows = spark.range(4000).selectExpr("int(pow(id / 400.0, 5)) as N")
+    jdbc.append_rows(rows.union(spark.sql("select int(null)")), u, "SKEWED", DRIVER)
+    sizes = lambda df: sorted(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+    even = sizes(jdbc.scan_evenly(spark, u, "SKEWED", "N", 8, DRIVER))
+    assert sum(even) == 4001 and len(even) >= 6 and even[-1] < 2 * even[len(even) // 2]
+    assert sizes(jdbc.scan_sql(spark, u, "SKEWED", DRIVER, "N", 0, 100_000, 8))[-1] > 2000
+    assert jdbc.scan_evenly(spark, u, "SKEWED", "N", 1, DRIVER).count() == 4001

@@ -3,6 +3,7 @@
 The hosts and answers are made up for the test; no network is used.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from facturaflow.operators.remote import fetch_pages, materialize, post_requests
@@ -99,3 +100,15 @@ def test_notes_go_from_request_to_new_state(spark, tmp_path):
     assert len(list(log.iterdir())) <= 8
     changes = submit.submit_credit_notes(notes, answers)
     assert {r.state for r in submit.apply_note_changes(notes, changes).collect()} == {"SI"}
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_all_tasks_together_keep_to_the_rate(spark, tasks):
+    def get(url):
+        import time
+        return 200, repr(time.time())
+
+    urls = spark.range(45).selectExpr("concat('http://x.invalid/', id) as url")
+    pages = fetch_pages(urls, get, partitions=tasks, per_second=15).collect()
+    times = sorted(float(p.body) for p in pages)
+    assert len(times) == 45 and all(b - a >= 1 for a, b in zip(times, times[15:]))
