@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from facturaflow.plans import (billing, changes, copy, duplicates, reconcile, recovery, repair, report,
                                 selections, sends, submit, typed_keys, verify)
-from facturaflow.streaming import jobs
+from facturaflow.streaming import awaited, jobs
 
 
 def all_sql() -> dict[str, str]:
@@ -18,6 +18,7 @@ def all_sql() -> dict[str, str]:
         "refresh_outcome_report": changes.REFRESH_OUTCOME_REPORT_SQL,
         "resolve_interrupted_sends": sends.RESOLVE_INTERRUPTED_SENDS_SQL,
         "correct_mistyped_keys": typed_keys.CORRECT_MISTYPED_KEYS_SQL,
+        "await_key_verdicts": awaited.AWAIT_VERDICTS_SQL,
         "item_sales_by_month": billing.ITEM_SALES_BY_MONTH_SQL,
         "monthly_net_billing": billing.MONTHLY_NET_BILLING_SQL,
         "recover_missing_keys": recovery.RECOVER_MISSING_KEYS_SQL,
