@@ -126,8 +126,7 @@ def uncertified_issuers(invoices: DataFrame, certificates: DataFrame) -> DataFra
 
     A certificate covers ``t`` when ``valid_from <= t`` and ``valid_to`` is NULL or after
     ``t``. This is a range join, written as an equi-join on (company, month): each
-    certificate is listed once per calendar month it spans (open certificates up to the
-    last invoice month), and an invoice is kept by a left anti join when no certificate
+    certificate is listed once per calendar month it spans, up to the last invoice month, and an invoice is kept by a left anti join when no certificate
     of its company and month covers its instant. No pairs are emitted, overlapping
     certificates need no merging, and a company's invoices spread over its months.
     """
@@ -138,7 +137,7 @@ def uncertified_issuers(invoices: DataFrame, certificates: DataFrame) -> DataFra
         return inv.limit(0).groupBy("company_id").agg(
             F.count(F.lit(1)).alias("uncovered_invoices"),
             F.min("created_at").alias("first_uncovered_at"))
-    end = F.coalesce(F.col("valid_to"), K.ntz_literal(last))
+    end = F.least("valid_to", K.ntz_literal(last))  # the last invoice where valid_to is null
     months = F.sequence(F.trunc(F.to_date("valid_from"), "month"),
                         F.trunc(F.to_date(end), "month"), F.expr("INTERVAL 1 MONTH"))
     spans = (certificates.filter(F.col("valid_from").isNotNull())
