@@ -5,7 +5,8 @@ Each run of the search splits the documents again and again on a few places of t
 signature: who shares the token there stays together. Dissimilar documents part soon,
 similar ones meet in some small bucket, where all are compared. Runs repeat with other
 places until a pair at the wanted similarity has been met with the wanted probability.
-What met is then verified on the whole sets, one group of connected documents at a time.
+What met is then verified on the whole sets, for groups of connected documents. Large
+groups are cut into blocks, and each pair of blocks is verified by itself.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facturaflow.llm.blocks import PART, in_parts, with_blocks
 from facturaflow.llm.frames import free_shuffles, groups, slices
 from facturaflow.llm.words import mix, shingle_hashes
 from facturaflow.operators.groups import linked_groups
@@ -183,12 +185,13 @@ def candidate_links(texts: DataFrame, similarity: float, recall: float) -> DataF
             .groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
 
-def linked_sets(sets: list[np.ndarray], similarity: float,
+def linked_sets(sets: list[np.ndarray], similarity: float, side: np.ndarray | None = None,
                 work: int = 1 << 24) -> Iterator[tuple[int, np.ndarray]]:
     """For blocks of sets, their first index and which of all sets each is similar to.
 
-    Shared elements are counted by multiplying membership matrices, a limited number of
-    elements at a time, so that memory stays near ``work`` numbers.
+    With ``side``, sets of the same side are not compared. Shared elements are counted by
+    multiplying membership matrices, a limited number of elements at a time, so that memory
+    stays near ``work`` numbers.
     """
     sizes = np.array([len(s) for s in sets], np.float32)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -211,51 +214,60 @@ def linked_sets(sets: list[np.ndarray], similarity: float,
         either = sizes[top:top + height, None] + sizes - common
         near = common >= np.float32(similarity) * either - 1e-3
         near[np.arange(len(near)), top + np.arange(len(near))] = False
+        if side is not None:
+            near &= side[top:top + height, None] != side
         yield top, near
 
 
-def verify(group: pa.Table, similarity: float) -> pa.Table:
-    """Exact links within a group of texts (doc_id, key, text).
+def verify(part: pa.Table, similarity: float) -> pa.Table:
+    """Exact links within one part of a group of texts (key, text, one, two, side).
 
-    For each key: the smallest id in its class, the key that has it, and the number of
-    links.
+    For each key the number of links, and the smallest key that they lead to, its own
+    included.
     """
-    keys, first = np.unique(group.column("key").to_numpy(), return_index=True)
-    texts = group.column("text").combine_chunks().take(pa.array(first))
-    ids = group.column("doc_id").to_pylist()
-    ids = [ids[i] for i in first]
-    shingles, offsets = shingle_hashes(texts)
-    sets = [np.unique(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
-    classes, links = np.arange(len(keys)), np.zeros(len(keys), np.int64)
-    for top, near in linked_sets(sets, similarity):
+    keys, first = np.unique(part.column("key").to_numpy(), return_index=True)
+    part = part.take(pa.array(first)).combine_chunks()
+    sets: list[np.ndarray] = []
+    for batch in slices(part.select(["text"]).to_batches(), "text"):
+        shingles, offsets = shingle_hashes(batch.column("text"))
+        sets += [np.unique(shingles[a:b]) for a, b in zip(offsets, offsets[1:])]
+    within = part.column("one")[0] == part.column("two")[0]
+    side = None if within else part.column("side").to_numpy()
+    reached, links = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+    for top, near in linked_sets(sets, similarity, side):
         links[top:top + len(near)] = near.sum(1)
         for row, partners in enumerate(near):
-            met = np.unique(np.append(classes[partners], classes[top + row]))
+            met = np.unique(np.append(reached[partners], reached[top + row]))
             if len(met) > 1:
-                classes[np.isin(classes, met)] = met[0]
-    head: dict[int, int] = {}  # rows without an id come last
-    for i in sorted(range(len(keys)), key=lambda i: (ids[i] is None, ids[i] or 0)):
-        head.setdefault(classes[i], i)
-    heads = [head[c] for c in classes]
-    return pa.table({"key": keys, "class_id": pa.array([ids[h] for h in heads], pa.int64()),
-                     "class_key": keys[heads], "n_links": links})
+                reached[np.isin(reached, met)] = met[0]
+    return pa.table({"key": keys, "least_key": keys[reached], "n_links": links})
 
 
 def text_classes(rows: DataFrame, similarity: float, recall: float) -> DataFrame:
     """Class of each different text in ``rows`` (doc_id, key, text), one row per key."""
     found = linked_groups(candidate_links(rows.select("key", "text"), similarity, recall))
-    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("of_id")).withColumnRenamed("key", "of_key")
+    firsts = (rows.groupBy("key").agg(F.min("doc_id").alias("of_id"), F.max(F.octet_length("text")).alias("n_bytes"))
+              .withColumnRenamed("key", "of_key"))
+    candidates = firsts.join(found.withColumnRenamed("node", "of_key"), "of_key").checkpoint()
+    asked = with_blocks(candidates)
     # one row for each text in question; the join spreads by id, so copies don't pile up
-    asked = firsts.join(found.withColumnRenamed("node", "of_key"), "of_key")
     texts = rows.join(asked, (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of_id")))
-    verified = (texts.select("group_id", "doc_id", "key", "text").groupBy("group_id")
-                .applyInArrow(lambda g: verify(g, similarity),
-                              "key long, class_id long, class_key long, n_links long")
-                .withColumnRenamed("key", "of_key").checkpoint())
-    linked = F.col("class_key").isNotNull()
+    verified = (in_parts(texts.select("group_id", "key", "text", "blocks")).groupBy(*PART)
+                .applyInArrow(lambda part: verify(part, similarity), "key long, least_key long, n_links long")
+                .filter("n_links > 0").checkpoint())
+    # parts may connect what others do not
+    members = (linked_groups(verified.select(F.col("key").alias("a"), F.col("least_key").alias("b")))
+               .join(verified.groupBy(F.col("key").alias("node")).agg(F.sum("n_links").alias("n_links")), "node")
+               .join(candidates.select(F.col("of_key").alias("node"), "of_id"), "node").checkpoint())
+    heads = (members.groupBy(F.col("group_id").alias("of_group"))  # rows without an id come last
+             .agg(F.min(F.struct(F.col("of_id").isNull().alias("last"), "of_id", "node")).alias("head")).checkpoint())
+    linked = (members.join(heads, F.col("group_id") == F.col("of_group"))
+              .select(F.col("node").alias("of_key"), F.col("head.of_id").alias("class_id"),
+                      F.col("head.node").alias("class_key"), "n_links"))
+    is_linked = F.col("class_key").isNotNull()
     # stored, so that the join with all rows is planned afresh and can split a much copied text
-    classes = firsts.join(verified, "of_key", "left").select(
-        "of_key", F.when(linked, F.col("class_id")).otherwise(F.col("of_id")).alias("class_id"),
+    classes = firsts.join(linked, "of_key", "left").select(
+        "of_key", F.when(is_linked, F.col("class_id")).otherwise(F.col("of_id")).alias("class_id"),
         F.coalesce("class_key", "of_key").alias("class_key"),
         F.coalesce("n_links", F.lit(0)).alias("n_links")).checkpoint()
     free_shuffles(rows.sparkSession)

@@ -6,12 +6,13 @@ import sys
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
 import rows as R
-from facturaflow.llm import fingerprints, lines, repeats, similar, words
+from facturaflow.llm import blocks, fingerprints, lines, repeats, similar, words
 
 WORD = re.compile(r"(?:[a-z0-9]|[^\x00-\x7f])+")
 
@@ -117,6 +118,59 @@ def test_similar_documents_match_brute_force(spark):
     assert kept.count() == len({frozenset(reach(t)) for t in texts})
 
 
+def chain(n):
+    """Texts of 60 words, each with one word replaced since the one before: near ones are similar."""
+    w = [f"w{i}" for i in range(60)]
+    out = []
+    for i in range(n):
+        w[i * 7 % 60] = f"new{i}"
+        out.append(" ".join(w))
+    return out
+
+
+@pytest.mark.parametrize("size", [4, 500])
+def test_a_group_larger_than_a_block_keeps_all_links(spark, monkeypatch, size):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", size)
+    texts = chain(30)
+    docs = spark.createDataFrame([(100 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [shingles(t) for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert min(links) > 0 and max(links) < 29
+    got = R.by_id(similar.similar_documents(docs), "class_id", "n_links")
+    assert got == sorted((100 - i, 71, n) for i, n in enumerate(links))
+
+
+def test_a_group_of_lines_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 3)
+    texts = [" ".join(t.split()[:20]) for t in chain(40)]
+    seen, want = [], {}
+    for i, t in enumerate(texts):
+        s = set(t.split())
+        want[i] = "" if any(len(s & o) >= 0.8 * len(s | o) for o in seen) else t
+        seen.append(s)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()} == want
+    assert 0 < sum(t == "" for t in want.values()) < 40
+
+
+def test_words_of_scripts_without_spaces():
+    count = lambda text: int(words.word_hashes(pa.array([text]))[1][-1])
+    for text, n in [("今日は、晴れ。", 5), ("ab今c", 3), ("don’t “stop”", 3), ("Ünï çödé", 2), ("", 0), ("。", 0),
+                    ("𠀀𠀁", 2), ("한국 말", 2), ("ไทย", 3), ("Ａ，Ｂ", 2), ("😀x", 1)]:
+        assert count(text) == n, text
+    one, two = (words.word_hashes(pa.array([t]))[0] for t in ("今日", "日　今"))
+    assert set(one) == set(two)
+
+
+def test_copies_in_scripts_without_spaces_are_found(spark):
+    rng = np.random.default_rng(8)
+    text = "".join(chr(0x4E00 + x) for x in rng.integers(0, 3000, 200))
+    docs = spark.createDataFrame([(1, text), (2, text[:90] + "山" + text[91:]), (3, text[::-1])],
+                                 "doc_id long, text string")
+    assert R.by_id(similar.similar_documents(docs), "class_id") == [(1, 1), (2, 1), (3, 3)]
+    assert R.by_id(lines.remove_repeated_lines(docs), "n_removed") == [(1, 0), (2, 1), (3, 1)]
+
+
 def test_search_reaches_its_recall_at_the_bound():
     """Pairs of signatures that agree in the wanted share of places meet in some run."""
     rng = np.random.default_rng(0)
