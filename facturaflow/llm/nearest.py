@@ -25,15 +25,16 @@ TOP = 10
 
 
 def integer_vectors(embeddings: DataFrame) -> DataFrame:
-    """vec_id and ``vector``: each component as floor(SCALE * x).
+    """vec_id, ``vector`` (each component as floor(SCALE * x)) and ``row``, a number of its own.
 
     Vectors that are null or hold null or non-finite components are left out, as are
-    rows without an id. Of rows that repeat an id the smallest vector counts.
+    rows without an id. Rows that repeat an id all stay. The result is stored, so that rows
+    keep their numbers.
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
     return (embeddings.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-            .groupBy("vec_id").agg(F.min(vector).alias("vector")))
+            .select("vec_id", vector.alias("vector"), F.monotonically_increasing_id().alias("row")).checkpoint())
 
 
 class BallTree:
@@ -69,11 +70,12 @@ class BallTree:
         return bound + 1e-9 * (np.abs(bound) + norms * np.linalg.norm(self.centers, axis=1)) + 1e-6
 
 
-def search(tree: BallTree, ids: np.ndarray, vectors: np.ndarray, query_id: int,
+def search(tree: BallTree, ids: np.ndarray, vectors: np.ndarray, own: int | None,
            query: np.ndarray, bounds: np.ndarray, floor: float, k: int) -> list[tuple[int, int]]:
     """The k best (score, vec_id) of a shard for a query, or fewer if they can't reach ``floor``.
 
-    Equal scores go to the smaller id.
+    ``own`` is the query's own index in the shard, if it has one. Equal scores go to the
+    smaller id.
     """
     best: list[tuple[int, int]] = []  # heap of (score, -vec_id), worst first
     queue = [(-bounds[0], 0)]
@@ -89,8 +91,8 @@ def search(tree: BallTree, ids: np.ndarray, vectors: np.ndarray, query_id: int,
         rows = tree.rows[node]
         scores = vectors[rows] @ query
         fit = np.flatnonzero(scores >= floor)
-        for score, vec_id in zip(scores[fit].tolist(), ids[rows[fit]].tolist()):
-            if vec_id == query_id:
+        for score, vec_id, at in zip(scores[fit].tolist(), ids[rows[fit]].tolist(), rows[fit].tolist()):
+            if at == own:
                 continue
             if len(best) < k:
                 heapq.heappush(best, (int(score), -vec_id))
@@ -104,7 +106,7 @@ def search(tree: BallTree, ids: np.ndarray, vectors: np.ndarray, query_id: int,
 def search_shard(k: int):
     """A function that searches one shard for one block of queries."""
     def run(shard: pa.Table, block: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, int]] = []
+        out: list[tuple[int, int, int, int]] = []
         if shard.num_rows and block.num_rows:
             ids = shard.column("vec_id").to_numpy()
             vectors = np.array(shard.column("vector").to_pylist(), np.int64).reshape(len(ids), -1)
@@ -116,50 +118,51 @@ def search_shard(k: int):
             tree = BallTree(vectors)
             bounds = tree.upper_bounds(queries.astype(np.float64))
             floors = block.column("floor").to_pylist()
-            for i, query_id in enumerate(block.column("query_id").to_pylist()):
+            place = {row: i for i, row in enumerate(shard.column("row").to_pylist())}
+            for i, (query, query_id) in enumerate(zip(*(block.column(c).to_pylist() for c in ("asker", "query_id")))):
                 floor = -np.inf if floors[i] is None else floors[i]
-                out += [(query_id, v, s) for s, v in
-                        search(tree, ids, vectors, query_id, queries[i], bounds[i], floor, k)]
-        columns = zip(*out) if out else [[]] * 3
+                out += [(query, query_id, v, s) for s, v in
+                        search(tree, ids, vectors, place.get(query), queries[i], bounds[i], floor, k)]
+        columns = zip(*out) if out else [[]] * 4
         return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                    ["query_id", "vec_id", "score"])
+                                    ["asker", "query_id", "vec_id", "score"])
     return run
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` candidates with the greatest inner product for each query.
 
-    Both have vec_id and an integer ``vector``. A query never finds its own id; vectors of
+    Both have vec_id, an integer ``vector`` and ``row``, by which a query passes over itself.
+    Each row of ``queries`` is a query of its own, also where rows repeat an id. Vectors of
     another dimension are no candidates. Returns query_id, rank from 1, vec_id and score;
     ties go to the smaller vec_id.
     """
-    vectors, queries = vectors.checkpoint(), queries.checkpoint()
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
     dims = F.size("vector").alias("dims")
-    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
+    deal = lambda n, salt: F.pmod(F.xxhash64("row", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    shard_rows = vectors.select("vec_id", "vector", dims, deal(shards, 1).alias("shard"))
-    block_rows = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
+    shard_rows = vectors.select("vec_id", "vector", "row", dims, deal(shards, 1).alias("shard"))
+    block_rows = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("row").alias("asker"),
                                 dims, deal(blocks, 2).alias("block"))
     first = F.col("block") % shards
     key = ["dims", "shard", "block"]
 
     def found(candidates: DataFrame, asked: DataFrame) -> DataFrame:
         return (candidates.groupBy(*key).cogroup(asked.groupBy(*key))
-                .applyInArrow(search_shard(k), "query_id long, vec_id long, score long"))
+                .applyInArrow(search_shard(k), "asker long, query_id long, vec_id long, score long"))
 
     grid = shard_rows.withColumn("block", every(blocks))
     opening = found(grid.filter(F.col("shard") == first),
                     block_rows.withColumn("shard", first.cast("int"))
                     .withColumn("floor", F.lit(None).cast("long"))).checkpoint()
-    floors = (opening.groupBy("query_id")
+    floors = (opening.groupBy("asker")
               .agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n"))
-              .select("query_id", F.when(F.col("n") >= k, F.col("floor")).alias("floor")))
+              .select("asker", F.when(F.col("n") >= k, F.col("floor")).alias("floor")))
     others = found(grid.filter(F.col("shard") != first),
-                   block_rows.join(floors, "query_id", "left").withColumn("shard", every(shards))
+                   block_rows.join(floors, "asker", "left").withColumn("shard", every(shards))
                    .filter(F.col("shard") != first))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id")
     return (opening.union(others).withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
