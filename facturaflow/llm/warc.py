@@ -170,25 +170,32 @@ def read_range(file: pa.NativeFile, size: int, start: int, end: int) -> Iterator
 
 
 def parse_record(record: bytes) -> dict:
-    """A record's fields. Without a stored length or digest they come from the payload."""
+    """A record's fields. Length and digest are those of the payload.
+
+    Only revisits, which have none, take them from the header. A stored payload that differs
+    from what its header says is damaged, and raises a ``ValueError``.
+    """
     head, _, body = record.partition(b"\r\n\r\n")
     lines = (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])
     fields = {name.strip().lower(): value.strip() for name, _, value in lines}
     payload = body[:int(fields.get("content-length", len(body)))]
     number = lambda name: int(m[1]) if (m := re.search(r"(-?\d+)>?$", fields.get(name, ""))) else None
-    length = number("x-payload-length")
+    told = number("x-payload-length"), fields.get("warc-payload-digest", "").rpartition("sha256:")[2] or None
+    size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+    if fields.get("warc-type") == "revisit":
+        size, digest = told
+    elif told[0] not in (None, size) or told[1] not in (None, digest):
+        raise ValueError(f"damaged payload in record {fields.get('warc-record-id')}")
     return {"page_id": number("warc-record-id"), "url": fields.get("warc-target-uri"),
             "record_type": fields.get("warc-type"), "refers_to": number("warc-refers-to"),
-            "payload_bytes": len(payload) if length is None else length,
-            "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2]
-            or hashlib.sha256(payload).hexdigest(), "payload": payload}
+            "payload_bytes": size, "payload_digest": digest, "payload": payload}
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Read the records of ``archives`` (path, size), one task for each byte range.
 
     Returns the columns of ``RECORDS``; a revisit has an empty payload. Bytes that are no
-    record are passed over.
+    record are passed over; a record with a damaged payload ends the job.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()),

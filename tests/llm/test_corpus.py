@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pyarrow.fs as pafs
+import pytest
 from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(__file__))
@@ -139,7 +140,7 @@ def test_archives_round_trip(spark):
 
 
 def test_reader_passes_over_false_magic(tmp_path):
-    records = [warc.encode_record(i, "u", data, "d", None) for i, data in enumerate(
+    records = [warc.encode_record(i, "u", data, hashlib.sha256(data).hexdigest(), None) for i, data in enumerate(
         [b"one", warc.GZIP_MAGIC * 50, os.urandom(300_000) + warc.GZIP_MAGIC])]
     noise = warc.GZIP_MAGIC + b"noise" + zlib.compress(b"x")
     (tmp_path / "a").write_bytes(noise + b"".join(records) + noise)
@@ -149,22 +150,34 @@ def test_reader_passes_over_false_magic(tmp_path):
         assert [warc.parse_record(r)["page_id"] for r in found] == [0, 1, 2]
 
 
+def test_damaged_payloads_are_refused():
+    for data, digest, told in [(b"body", b"body", 4), (b"body", b"bodY", 4), (b"body", b"body", 5)]:
+        record = gzip.decompress(warc.encode_record(1, "u", data, hashlib.sha256(digest).hexdigest(), None))
+        record = record.replace(b"X-Payload-Length: 4", b"X-Payload-Length: %d" % told)
+        if (digest, told) == (data, 4):
+            assert warc.parse_record(record)["payload_bytes"] == 4
+        else:
+            with pytest.raises(ValueError, match="damaged"):
+                warc.parse_record(record)
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 150)
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 7)
     rng = np.random.default_rng(3)
     base = [(i, [float(x) for x in np.round(rng.normal(size=6), 1)]) for i in range(900)]
     odd = [(900, None), (901, [1.0, None] + [0.0] * 4), (902, [float("nan")] * 6), (903, [float("inf")] * 6),
-           (904, [0.5] * 3), (None, [1.0] * 6), (905, base[100][1]), (905, base[100][1])]
+           (904, [0.5] * 3), (None, [1.0] * 6), (950, base[100][1]), (950, base[100][1]), (950, base[7][1])]
     vectors = nearest.integer_vectors(spark.createDataFrame(base + odd, "vec_id long, embedding array<double>"))
-    got = {tuple(r) for r in nearest.top_products(vectors, vectors.filter("vec_id % 50 = 0")).collect()}
-    kept = [(i, np.floor(np.array(v) * 1024)) for i, v in base + [odd[6]]]
-    want = set()
-    for q, v in kept:
+    got = sorted(tuple(r) for r in nearest.top_products(vectors, vectors.filter("vec_id % 50 = 0")).collect())
+    # rows that repeat an id are queries of their own, and candidates for each other
+    kept = [(i, np.floor(np.array(v) * 1024)) for i, v in base + odd[6:]]
+    want = []
+    for at, (q, v) in enumerate(kept):
         if q % 50 == 0:
-            best = sorted((-int(v @ w), i) for i, w in kept if i != q)[:10]
-            want |= {(q, k + 1, i, -s) for k, (s, i) in enumerate(best)}
-    assert got == want
+            best = sorted((-int(v @ w), i) for other, (i, w) in enumerate(kept) if other != at)[:10]
+            want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    assert got == sorted(want)
     assert nearest.top_products(vectors.filter("vec_id < 0"), vectors).count() == 0
 
 
