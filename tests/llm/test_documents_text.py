@@ -240,3 +240,12 @@ def test_fingerprint_survives_an_insertion():
                                  similar.keep_one_of_each, fingerprints.edit_report])
 def test_empty_tables_give_empty_results(spark, run):
     assert run(R.documents(spark).filter(F.lit(False))).count() == 0
+
+
+def test_filter_for_lines_grows_with_their_number(spark):
+    links = spark.range(50_000).select(F.xxhash64("id").alias("a"), F.xxhash64(F.col("id") + 50_000).alias("b"))
+    keys = lambda rows: np.array([r[0] for r in rows.collect()], np.int64).view(np.uint64)
+    wanted = lines.key_filter(links)
+    assert lines.passes(keys(links), wanted).all()
+    assert lines.passes(keys(spark.range(200_000, 210_000).select(F.xxhash64("id"))), wanted).mean() < 0.05
+    assert len(lines.key_filter(links.limit(10))) < len(wanted) / 50
