@@ -23,10 +23,16 @@ def one_left_out(key: str) -> Column:
 
 def one_edit_apart(asked: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of ``bare`` in ``asked`` and ``cufe`` in ``known`` with one wrong, missing or
-    extra character. Both hold different, non-empty texts."""
-    left = asked.select("bare", F.explode(one_left_out("bare")).alias("part"))
-    right = known.select("cufe", F.explode(one_left_out("cufe")).alias("part"))
-    return (left.join(right, "part").select("bare", "cufe").distinct()
+    extra character. Both hold different, non-empty texts.
+
+    Each key makes as many rows as it has characters, which Spark's estimate of a table's size
+    leaves out. So these rows have hashes in place of the keys, and are never broadcast.
+    """
+    asked, known = asked.withColumn("a", F.xxhash64("bare")), known.withColumn("b", F.xxhash64("cufe"))
+    left = asked.select("a", F.explode(one_left_out("bare")).alias("part"))
+    right = known.select("b", F.explode(one_left_out("cufe")).alias("part"))
+    met = left.hint("merge").join(right, "part").select("a", "b").distinct()
+    return (met.join(asked, "a").join(known, "b").select("bare", "cufe")
             .filter(F.levenshtein("bare", "cufe", 1) == 1))
 
 

@@ -5,8 +5,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from facturaflow.plans import reconcile, report, selections, submit, verify
+from facturaflow.plans import reconcile, report, selections, submit, typed_keys, verify
 
 PLANNED = {
     "tenant_report": report.tenant_report_query,
@@ -52,3 +53,11 @@ def test_latest_answer_is_a_partial_aggregation(spark, data_dir):
     text = plan_text(df)
     assert "Window" not in text
     assert "partial_max_by" in text
+
+
+def test_keys_short_of_a_character_are_not_broadcast(spark):
+    # each key makes a row for each character, so few and small keys tell nothing of their number
+    keys = spark.range(20).select(F.sha2(F.col("id").cast("string"), 256).alias("bare"))
+    text = plan_text(typed_keys.one_edit_apart(keys, keys.select(F.col("bare").alias("cufe"))))
+    assert re.search(r"SortMergeJoin \[part#\d+L\], \[part#\d+L\]", text)
+    assert not re.search(r"BroadcastHashJoin \[part#", text)
