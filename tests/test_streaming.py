@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare as C
 from facturaflow.plans.reconcile import reconcile_worklist
 from facturaflow.plans.repair import backfill_key_fields
-from facturaflow.sources.tables import Tables, stream_table
+from facturaflow.sources.tables import Tables, read_table, stream_table
 from facturaflow.streaming import jobs
 
 
@@ -187,3 +188,15 @@ def test_late_page_withdraws_the_flag(spark, tmp_path):
     add("p", 3, [("http://x", 200, "", "2026-05-01")], page)
     assert run() == ["B"]
     assert run() == ["B"]
+
+
+@pytest.mark.parametrize("query, table", [
+    (jobs.stream_daily_outcomes_query, "invoices"), (jobs.stream_portal_verdicts_query, "portal_pages"),
+    (jobs.stream_submission_outcomes_query, "service_responses"), (jobs.stream_dedupe_responses_query, "service_responses")])
+def test_small_files_share_a_batch(spark, data_dir, tmp_path, monkeypatch, query, table):
+    root = os.path.join(data_dir, "sf0.001")
+    read_table(spark, root, table).repartition(4).write.parquet(f"{tmp_path}/{table}.parquet")
+    batches, write = [], jobs.write_batch
+    monkeypatch.setattr(jobs, "write_batch", lambda df, out, n: (batches.append(n), write(df, out, n)))
+    assert sorted(map(str, query(spark, str(tmp_path)).collect())) == sorted(map(str, query(spark, root).collect()))
+    assert batches == [0, 0]
