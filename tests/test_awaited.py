@@ -4,6 +4,7 @@ import datetime as dt
 import time
 
 import pytest
+from pyspark.sql import Row
 
 from facturaflow import schemas
 from facturaflow.functions import keys as K
@@ -52,3 +53,37 @@ def test_failed_keys_are_asked_for_again_by_their_timer(spark, tmp_path, feed):
     feed("pages", [page("A", 200, "nothing"), page("B", 200, "nothing")], schemas.PORTAL_PAGES)
     again = run(lambda rows: len(rows) >= len(got) + 2)
     assert sorted(set(again) - set(got)) == [("B", "not_found", 3), ("X", "found", 0)] and len(again) == len(got) + 2
+
+
+def test_keys_of_one_part_share_calls_for_state():
+    calls = []
+
+    class Store:
+        value = None
+        getValueState = lambda self, name, schema: self
+        registerTimer = lambda self, at: calls.append(at)
+
+        def get(self):
+            calls.append("get")
+            return self.value
+
+        def update(self, value):
+            calls.append("update")
+            self.value = value
+
+    class Clock:
+        getCurrentProcessingTimeInMs = lambda self: self.now
+
+    keys, clock = awaited.AwaitedKeys(retry_after=1.0, tries=2), Clock()
+    keys.init(Store())
+    steps = lambda rows: sorted((r.cufe, r.step, r.tries) for r in rows)
+    row = lambda key, seen=None, shown=None: Row(cufe=key, seen=seen, registered=shown)
+    clock.now = 1000
+    assert steps(keys.handleInputRows((0,), [row("a"), row("b"), row("c"), row("b", 1.0, True)], clock)) == \
+        [("a", "ask", 1), ("b", "found", 0), ("c", "ask", 1)]
+    assert calls == ["get", 2000, "update"]
+    clock.now = 1500
+    assert steps(keys.handleInputRows((0,), [row("a"), row("d")], clock)) == [("d", "ask", 1)]
+    clock.now = 2100  # d is not due yet
+    assert steps(keys.handleExpiredTimer((0,), clock, None)) == [("a", "ask", 2), ("c", "ask", 2)]
+    assert [c for c in calls if isinstance(c, int)] == [2000, 2500]
